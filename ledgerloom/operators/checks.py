@@ -42,6 +42,22 @@ def unmapped_pass_on_lines(lines: DataFrame, accounts: DataFrame, accounts_row_b
     return lines.join(keys, lines["charge_code"].eqNullSafe(keys["_map_code"]), "left_anti")
 
 
+def flag_mapped(feed: str, lines: DataFrame, accounts: DataFrame, accounts_row_bound=None, rules=DEFAULT_RULES) -> DataFrame:
+    """Lines with a boolean ``mapped``: whether any mapping key equals the line's code (stripped
+    for lease, exact for pass-on; a null code is mapped only by a null key).  One broadcast
+    lookup, no shuffle."""
+    if feed == LEASE:
+        code = strip_code("charge_code")
+        keys = _lease_keys(accounts)
+    else:
+        code = F.col("charge_code")
+        keys = _pass_on_keys(accounts)
+    keys = bounded_broadcast(keys.withColumn("_hit", F.lit(True)), accounts_row_bound, rules)
+    x = lines.withColumn("_line_code", code)
+    j = x.join(keys, x["_line_code"].eqNullSafe(keys["_map_code"]), "left")
+    return j.withColumn("mapped", F.coalesce("_hit", F.lit(False))).drop("_line_code", "_map_code", "_hit")
+
+
 def unmapped_lease_codes(lines: DataFrame, accounts: DataFrame, accounts_row_bound=None, rules=DEFAULT_RULES) -> DataFrame:
     """Per batch, the lease codes missing from the mapping with their lines and kroner."""
     return (
