@@ -255,3 +255,21 @@ JOIN (
   SELECT feed, invoice_no, customer_no, unit FROM ph WHERE rn = 1
 ) h ON p.feed = h.feed AND p.invoice_no = h.invoice_no
 WHERE p.line_no = 1"""
+
+
+def _posting_sheet_sql() -> str:
+    from ledgerloom.operators.layout import FILLED
+    from ledgerloom.schemas import SHEET_HEADERS
+
+    cols = []
+    for pos, header in enumerate(SHEET_HEADERS, start=1):
+        source = FILLED.get(pos)
+        quoted = '"' + header.replace('"', '""') + '"'
+        if source is None or source == "vehicle":
+            cols.append(f"CAST(NULL AS VARCHAR) AS {quoted}")
+        else:
+            cols.append(f"{source} AS {quoted}")
+    return f"SELECT feed, invoice_no, line_no, {', '.join(cols)} FROM ({POSTING_RUN_SQL})"
+
+
+POSTING_SHEETS_SQL = _posting_sheet_sql()

@@ -55,3 +55,33 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None) -> Sp
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by the few Arrow/pandas steps).
+
+    Where the package is installed on the cluster this is harmless; otherwise it is zipped once
+    per session into the shared folder and distributed with ``addPyFile``.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    if getattr(spark.sparkContext, "_ledgerloom_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = shared_folder(spark)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        spark.sparkContext._ledgerloom_shipped = True
+        return
+    os.makedirs(f"{local}/pyfiles", exist_ok=True)
+    target = f"{local}/pyfiles/ledgerloom-{uuid.uuid4().hex[:8]}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.sparkContext._ledgerloom_shipped = True
