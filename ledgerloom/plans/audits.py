@@ -29,12 +29,13 @@ def _tables(spark: SparkSession, tables_dir: str) -> LandedTables:
     return LandedTables.load(spark, tables_dir)
 
 
-def _lease(t: LandedTables) -> DataFrame:
-    return distinct_lines(t.lease_lines)
+def _lease(t: LandedTables, *columns: str) -> DataFrame:
+    """Distinct lease sheet rows, keeping only ``columns`` (all when none are named)."""
+    return distinct_lines(t.lease_lines, list(columns) or None)
 
 
-def _pass_on(t: LandedTables) -> DataFrame:
-    return distinct_lines(t.pass_on_lines)
+def _pass_on(t: LandedTables, *columns: str) -> DataFrame:
+    return distinct_lines(t.pass_on_lines, list(columns) or None)
 
 
 # -- plain projections --------------------------------------------------------------------------
@@ -69,39 +70,46 @@ def resent_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_batch_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return quality.invoice_batch_spread(_lease(t), _pass_on(t))
+    return quality.invoice_batch_spread(_lease(t, "invoice_no"), _pass_on(t, "invoice_no"))
 
 
 # -- periods and amounts --------------------------------------------------------------------------
 def late_billed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_billed_lines(_lease(_tables(spark, tables_dir)))
+    return quality.late_billed_lines(_lease(_tables(spark, tables_dir), "period", "amount"))
 
 
 def period_format_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.period_format_issues(_lease(_tables(spark, tables_dir)))
+    return quality.period_format_issues(_lease(_tables(spark, tables_dir), "period"))
 
 
 def prepaid_lease_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.prepaid_lease_lines(_lease(_tables(spark, tables_dir)))
+    return quality.prepaid_lease_lines(
+        _lease(_tables(spark, tables_dir), "invoice_no", "charge_code", "period", "amount")
+    )
 
 
 def amount_vat_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.amount_vat_mismatches(_lease(_tables(spark, tables_dir)))
+    return quality.amount_vat_mismatches(
+        _lease(_tables(spark, tables_dir), "amount", "vat", "amount_incl_vat", "vat_code")
+    )
 
 
 def vat_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return quality.vat_code_summary(_lease(t), _pass_on(t))
+    cols = ("vat_code", "amount", "vat")
+    return quality.vat_code_summary(_lease(t, *cols), _pass_on(t, *cols))
 
 
 def zero_vat_taxed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return quality.zero_vat_taxed_lines(_lease(t), _pass_on(t))
+    cols = ("invoice_no", "vat_code", "vat", "amount")
+    return quality.zero_vat_taxed_lines(_lease(t, *cols), _pass_on(t, *cols))
 
 
 def mixed_customer_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return quality.mixed_customer_invoices(_lease(t), _pass_on(t))
+    cols = ("invoice_no", "customer_no")
+    return quality.mixed_customer_invoices(_lease(t, *cols), _pass_on(t, *cols))
 
 
 # -- mappings and codes ---------------------------------------------------------------------------
@@ -112,19 +120,21 @@ def mapping_fanout_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_lease_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return unmapped_lease_sums(_lease(t), t.lease_accounts, row_bound(t.lease_accounts))
+    return unmapped_lease_sums(_lease(t, "charge_code", "amount"), t.lease_accounts, row_bound(t.lease_accounts))
 
 
 def unmapped_pass_on_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return unmapped_pass_on_sums(_pass_on(t), t.pass_on_accounts, row_bound(t.pass_on_accounts))
+    return unmapped_pass_on_sums(
+        _pass_on(t, "charge_code", "amount"), t.pass_on_accounts, row_bound(t.pass_on_accounts)
+    )
 
 
 def charge_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return quality.charge_code_usage(
-        _lease(t),
-        _pass_on(t),
+        _lease(t, "charge_code", "amount"),
+        _pass_on(t, "charge_code", "amount"),
         t.lease_accounts,
         t.pass_on_accounts,
         row_bound(t.lease_accounts),
@@ -140,7 +150,7 @@ def cost_center_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_cost_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return quality.unmapped_cost_centers(
-        {LEASE: _lease(t), PASS_ON: _pass_on(t)},
+        {LEASE: _lease(t, "cost_center", "amount"), PASS_ON: _pass_on(t, "cost_center", "amount")},
         build_cost_center_map(t.cost_center_source),
         row_bound(t.cost_center_source),
     )
@@ -168,22 +178,26 @@ def line_validation(spark: SparkSession, tables_dir: str, output_dir: str | None
 # -- vehicles and prices --------------------------------------------------------------------------
 def vehicles_per_cost_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return fleet.vehicles_per_cost_center(_lease(t), _pass_on(t))
+    cols = ("cost_center", "vehicle", "amount")
+    return fleet.vehicles_per_cost_center(_lease(t, *cols), _pass_on(t, *cols))
 
 
 def approx_distinct_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return fleet.approx_distinct_vehicles(_lease(t), _pass_on(t))
+    cols = ("cost_center", "vehicle", "amount")
+    return fleet.approx_distinct_vehicles(_lease(t, *cols), _pass_on(t, *cols))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return fleet.approx_amount_quantiles(_lease(t), _pass_on(t))
+    cols = ("charge_code", "amount")
+    return fleet.approx_amount_quantiles(_lease(t, *cols), _pass_on(t, *cols))
 
 
 def vehicle_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return fleet.vehicle_costs(_lease(t), _pass_on(t))
+    cols = ("cost_center", "vehicle", "amount")
+    return fleet.vehicle_costs(_lease(t, *cols), _pass_on(t, *cols))
 
 
 def top_vehicles_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.calendar import batch_posting_date
 from ledgerloom.operators.checks import mapping_check, rejected_lines
 from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_BY_VEHICLE_FEED, PASS_ON_FEED, FeedSpec
-from ledgerloom.operators.joins import row_bound
 from ledgerloom.operators.lookups import attach_units, cost_center_map
 from ledgerloom.operators.postings import numbered_groups, posting_lines
 from ledgerloom.operators.totals import account_groups
@@ -37,6 +36,14 @@ def posting_date_of(batch_id: str, day: int = 15) -> dt.date:
         ) from exc
 
 
+# Line columns each step reads; de-duplication keeps only these, so only they are shuffled.
+POSTING_INPUTS = {
+    LEASE: ["cost_center", "invoice_no", "charge_code", "period", "amount", "vat", "vat_code", "customer_no"],
+    PASS_ON: ["cost_center", "customer_no", "charge_code", "amount", "vat_code", "invoice_no", "vat"],
+}
+REJECT_INPUTS = ["cost_center", "invoice_no", "charge_code", "vat_code", "customer_no", "amount", "vat"]
+
+
 @dataclass
 class PostingContext:
     tables: LandedTables
@@ -77,23 +84,33 @@ class PostingContext:
         return batch_posting_date("batch_id", self.rules.posting_day)
 
     # -- inputs -----------------------------------------------------------------------------
-    def lines(self, feed: str) -> DataFrame:
+    def lines(self, feed: str, columns: list[str] | None = None) -> DataFrame:
         raw = self.tables.lease_lines if feed == LEASE else self.tables.pass_on_lines
-        return distinct_lines(raw)
+        return distinct_lines(raw, columns)
 
     def accounts(self, feed: str) -> DataFrame:
         return self.tables.lease_accounts if feed == LEASE else self.tables.pass_on_accounts
 
+    @cached_property
+    def _bounds(self) -> dict[str, int]:
+        """Row counts of the three dimension sources, in one job: the cost-centre sheet rows
+        bound the map, the mapping rows bound the account lookups."""
+        source = self.stored_map if self.stored_map is not None else self.tables.cost_center_source
+        parts = [
+            source.select(F.lit("map").alias("k")),
+            self.tables.lease_accounts.select(F.lit(LEASE).alias("k")),
+            self.tables.pass_on_accounts.select(F.lit(PASS_ON).alias("k")),
+        ]
+        counted = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("k").count().collect()
+        found = {r["k"]: r["count"] for r in counted}
+        return {k: found.get(k, 0) for k in ("map", LEASE, PASS_ON)}
+
     def accounts_bound(self, feed: str) -> int:
-        key = ("accounts_bound", feed)
-        if key not in self._cache:
-            self._cache[key] = row_bound(self.accounts(feed))
-        return self._cache[key]
+        return self._bounds[feed]
 
-    @cached_property
+    @property
     def map_bound(self) -> int:
-        source = self.stored_map if self.stored_map is not None else self.tables.cost_center_source
-        return row_bound(source)
+        return self._bounds["map"]
 
     @property
     def cc_map(self) -> DataFrame:
@@ -101,8 +118,8 @@ class PostingContext:
             return self.stored_map
         return cost_center_map(self.tables.cost_center_source)
 
-    def lines_with_units(self, feed: str) -> DataFrame:
-        return attach_units(self.lines(feed), self.cc_map, self.map_bound, self.rules)
+    def lines_with_units(self, feed: str, columns: list[str] | None = None) -> DataFrame:
+        return attach_units(self.lines(feed, columns), self.cc_map, self.map_bound, self.rules)
 
     # -- posting ----------------------------------------------------------------------------
     def spec(self, feed: str, by_vehicle: bool = False) -> FeedSpec:
@@ -114,7 +131,7 @@ class PostingContext:
         spec = self.spec(feed, by_vehicle)
         return account_groups(
             spec,
-            self.lines_with_units(feed),
+            self.lines_with_units(feed, POSTING_INPUTS[feed] + (["vehicle"] if by_vehicle else [])),
             self.accounts(feed),
             self.date_col,
             self.accounts_bound(feed),
@@ -133,9 +150,11 @@ class PostingContext:
 
     # -- checks -----------------------------------------------------------------------------
     def missing_codes(self) -> DataFrame:
+        """Distinct missing codes per batch and feed.  Copies of a line carry the same code, so
+        the raw lines are checked without de-duplicating them first."""
         return mapping_check(
-            self.lines(LEASE),
-            self.lines(PASS_ON),
+            self.tables.lease_lines.select("batch_id", "charge_code"),
+            self.tables.pass_on_lines.select("batch_id", "charge_code"),
             self.accounts(LEASE),
             self.accounts(PASS_ON),
             self.accounts_bound(LEASE),
@@ -145,11 +164,15 @@ class PostingContext:
 
     def rejected(self) -> DataFrame:
         return rejected_lines(
-            LEASE, self.lines_with_units(LEASE), self.accounts(LEASE), self.accounts_bound(LEASE), self.rules
+            LEASE,
+            self.lines_with_units(LEASE, REJECT_INPUTS),
+            self.accounts(LEASE),
+            self.accounts_bound(LEASE),
+            self.rules,
         ).unionByName(
             rejected_lines(
                 PASS_ON,
-                self.lines_with_units(PASS_ON),
+                self.lines_with_units(PASS_ON, REJECT_INPUTS),
                 self.accounts(PASS_ON),
                 self.accounts_bound(PASS_ON),
                 self.rules,

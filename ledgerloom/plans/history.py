@@ -96,5 +96,5 @@ def posting_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch and feed, landed lines tied to rejected lines and postings."""
     ctx = PostingContext.every(spark, tables_dir)
     return ledger.posting_control_totals(
-        ctx.lines(LEASE), ctx.lines(PASS_ON), ctx.rejected(), postings_of_every_batch(ctx)
+        ctx.lines(LEASE, ["amount"]), ctx.lines(PASS_ON, ["amount"]), ctx.rejected(), postings_of_every_batch(ctx)
     )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.checks import require_mapped
+from ledgerloom.operators.checks import UnmappedCodesError, require_mapped
 from ledgerloom.operators.feeds import LEASE, PASS_ON
 from ledgerloom.operators.lookups import (
     attach_lease_accounts,
@@ -159,8 +159,11 @@ def _post_feeds(
     out = output_path(spark, job, output_dir)
     ctx = _stored_map_context(spark, tables_dir, out, posting_date, rules)
     missing = ctx.missing_codes().where(F.col("feed").isin(feeds)).drop("batch_id")
-    missing = store_and_read(missing, f"{out}/mapping_check")
-    require_mapped(missing)
+    try:
+        require_mapped(missing)
+    except UnmappedCodesError:
+        store(missing, f"{out}/mapping_check")
+        raise
     postings = None
     for feed in feeds:
         p = ctx.postings(feed, by_vehicle and feed == PASS_ON).drop("batch_id")

@@ -17,8 +17,8 @@ from ledgerloom.schemas import TABLE_SCHEMAS
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read ``<tables_dir>/<name>.<fmt>`` with its declared schema when it has one.
 
-    The declared schema is applied as a projection with casts, so a file whose physical types
-    are narrower (``int`` for ``bigint``) still loads, and only the needed columns are scanned.
+    A declared schema spares the reader a pass over file footers to infer one, and keeps codes
+    as text; Catalyst still prunes the scan to the columns a query uses.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
@@ -27,16 +27,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)
-    df = spark.read.format(fmt).load(path)
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per landed sheet row: rows repeating ``(batch_id, row_no)`` are copies."""
-    return df.dropDuplicates(["batch_id", "row_no"])
+def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per landed sheet row: rows repeating ``(batch_id, row_no)`` are copies.
+
+    Copies are equal in every column, so a plain ``distinct`` over the needed columns (always
+    including ``batch_id`` and ``row_no``) removes them.  It runs as a hash aggregate with
+    partial aggregation and a shuffle hashed on whole rows, which spreads evenly even when one
+    batch or cost centre holds most rows; only the needed columns travel.
+    """
+    if columns is not None:
+        keep = ["batch_id", "row_no"] + [c for c in columns if c not in ("batch_id", "row_no")]
+        df = df.select(*keep)
+    return df.distinct()
 
 
 @dataclass(frozen=True)
