@@ -202,3 +202,28 @@ def vehicle_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_vehicles_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.top_vehicles_by_cost(vehicle_costs(spark, tables_dir))
+
+
+# -- learned checks -------------------------------------------------------------------------------
+def charge_account_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmapped codes of every workbook with a suggested account learned from the mappings."""
+    from ledgerloom.operators.suggestions import charge_account_suggestions as suggest
+
+    t = _tables(spark, tables_dir)
+    return suggest(
+        _lease(t, "charge_code", "amount"),
+        _pass_on(t, "charge_code", "amount"),
+        t.lease_accounts,
+        t.pass_on_accounts,
+        row_bound(t.lease_accounts),
+        row_bound(t.pass_on_accounts),
+    )
+
+
+def line_amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose amount is unusual for their code and vehicle given earlier workbooks."""
+    from ledgerloom.operators.anomalies import keyed_lines, line_amount_anomalies as flag
+
+    t = _tables(spark, tables_dir)
+    cols = ("invoice_no", "charge_code", "vehicle", "amount")
+    return flag(keyed_lines(_lease(t, *cols), _pass_on(t, *cols)))
