@@ -30,3 +30,29 @@ def test_incremental_posting_matches_history_sql(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     con = duck_for(small_dir)
     assert_matches_sql(incremental.incremental_posting(spark, small_dir, out), con, POSTING_HISTORY_SQL)
+
+
+def test_batches_are_posted_once_complete_across_arrivals(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out = f"{root}/landing", f"{root}/out"
+    for name in ("lease_accounts", "pass_on_accounts"):
+        read_table(spark, small_dir, name).write.parquet(f"{landing}/{name}.parquet")
+    batches = sorted(r[0] for r in read_table(spark, small_dir, "lease_lines").select("batch_id").distinct().collect())
+
+    def arrive(chosen):
+        for name in ("lease_lines", "pass_on_lines", "cost_center_source"):
+            df = read_table(spark, small_dir, name).where(F.col("batch_id").isin(chosen))
+            df.write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+    arrive(batches[:3])
+    first = streaming.streaming_postings(spark, landing, out, drained=False)
+    # The third workbook may still be arriving: only the two before it are posted.
+    early = ", ".join(f"'{b}'" for b in batches[:2])
+    assert_matches_sql(first, duck_for(small_dir), f"SELECT * FROM ({POSTING_HISTORY_SQL}) WHERE batch_id IN ({early})")
+    arrive(batches[3:])
+    final = streaming.streaming_postings(spark, landing, out, drained=True)
+    assert_matches_sql(final, duck_for(small_dir), POSTING_HISTORY_SQL)
