@@ -11,9 +11,6 @@ half-written batch.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +19,7 @@ from ledgerloom.plans.context import PostingContext
 from ledgerloom.plans.history import postings_of_every_batch
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.schemas import POSTINGS
-from ledgerloom.session import output_path
+from ledgerloom.session import source_state_path
 from ledgerloom.sources.tables import LandedTables
 
 RECORD = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("posted_at", T.TimestampType())])
@@ -47,8 +44,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def state_folder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
     """State folder of one source: each source folder keeps its own record."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return output_path(spark, f"incremental_posting/{key}", output_dir)
+    return source_state_path(spark, "incremental_posting", tables_dir, output_dir)
 
 
 def post_new_batches(

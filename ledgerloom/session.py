@@ -42,6 +42,16 @@ def output_path(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return f"{base}/{job}"
 
 
+def source_state_path(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None = None) -> str:
+    """State folder of a job that remembers what it has processed, one per source folder, so
+    that two sources never share a record."""
+    import hashlib
+    import os
+
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return output_path(spark, f"{job}/{key}", output_dir)
+
+
 def build_session(app_name: str = "ledgerloom", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on; cluster settings come from spark-submit."""
     builder = SparkSession.builder.appName(app_name)

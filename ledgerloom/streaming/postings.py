@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import sum_or_zero
 from ledgerloom.functions.text import code_text, strip_code
 from ledgerloom.operators.feeds import LEASE, PASS_ON
-from ledgerloom.plans.incremental import post_new_batches, state_folder, stored_postings
+from ledgerloom.plans.incremental import post_new_batches, stored_postings
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.schemas import TABLE_SCHEMAS
-from ledgerloom.session import output_path
+from ledgerloom.session import source_state_path
 from ledgerloom.sources.tables import LandedTables, read_table
 from ledgerloom.streaming.sources import stream_table
 
@@ -82,7 +82,7 @@ def streaming_postings(
     rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Land the streamed sheets, post each newly complete batch once, return all postings."""
-    state = state_folder(spark, tables_dir, output_dir).replace("incremental_posting", "streaming_postings")
+    state = source_state_path(spark, "streaming_postings", tables_dir, output_dir)
     land_streams(spark, tables_dir, state)
     ready = complete_batches(spark, state, drained)
     staged = LandedTables(
@@ -140,11 +140,7 @@ def streaming_unmapped_codes(spark: SparkSession, tables_dir: str, output_dir: s
     The aggregate runs in complete mode; every micro-batch replaces the stored result, so a
     replayed micro-batch after a restart rewrites the same table.
     """
-    out = output_path(spark, "streaming_unmapped_codes", output_dir)
-    from ledgerloom.plans.incremental import state_folder as _state
-
-    key = _state(spark, tables_dir, output_dir).rsplit("/", 1)[-1]
-    base = f"{out}/{key}"
+    base = source_state_path(spark, "streaming_unmapped_codes", tables_dir, output_dir)
 
     def publish(df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{base}/result")
