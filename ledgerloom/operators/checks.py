@@ -98,8 +98,8 @@ def mapping_check(
 def require_mapped(missing: DataFrame, shown: int = 10_000) -> None:
     """Stop the run when any code is missing, naming each missing code once.
 
-    Only the distinct missing codes travel to the driver, at most ``shown`` of them; the full
-    list is the ``missing`` table itself, which a run stores before failing.
+    Only distinct missing codes travel to the driver, at most ``shown`` of them (a mapping
+    has far fewer codes); the ``missing`` DataFrame itself is the complete list.
     """
     rows = (
         missing.select("feed", "code").distinct().orderBy("feed", "code").limit(shown + 1).collect()
@@ -107,7 +107,7 @@ def require_mapped(missing: DataFrame, shown: int = 10_000) -> None:
     if not rows:
         return
     lines = [f"{r['feed']}: {r['code'] if r['code'] is not None else '<null>'}" for r in rows[:shown]]
-    more = "" if len(rows) <= shown else f"\n... and more (see the stored mapping check)"
+    more = "" if len(rows) <= shown else "\n... and more"
     raise UnmappedCodesError("charge codes missing in the mapping:\n" + "\n".join(lines) + more)
 
 

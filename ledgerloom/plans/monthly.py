@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.checks import UnmappedCodesError, require_mapped
+from ledgerloom.operators.checks import require_mapped
 from ledgerloom.operators.feeds import LEASE, PASS_ON
 from ledgerloom.operators.lookups import (
     attach_lease_accounts,
@@ -154,16 +154,12 @@ def _post_feeds(
     output_dir: str | None,
     rules: PostingRules,
 ) -> DataFrame:
-    """Store the map, check the feeds' codes before any write, then store postings by feed and
-    invoice, the rounding alerts and the rejected lines.  Returns the stored postings."""
+    """Store the map, check the feeds' codes before any other write (a missing code stops the
+    run, naming every missing code), then store postings by feed and invoice, the rounding
+    alerts and the rejected lines.  Returns the stored postings."""
     out = output_path(spark, job, output_dir)
     ctx = _stored_map_context(spark, tables_dir, out, posting_date, rules)
-    missing = ctx.missing_codes().where(F.col("feed").isin(feeds)).drop("batch_id")
-    try:
-        require_mapped(missing)
-    except UnmappedCodesError:
-        store(missing, f"{out}/mapping_check")
-        raise
+    require_mapped(ctx.missing_codes().where(F.col("feed").isin(feeds)).drop("batch_id"))
     postings = None
     for feed in feeds:
         p = ctx.postings(feed, by_vehicle and feed == PASS_ON).drop("batch_id")

@@ -47,7 +47,16 @@ def _cell(v):
     return v
 
 
+# Rows a worksheet can hold in the xlsx format, header row included.
+SHEET_ROW_LIMIT = 1_048_576
+
+
 def _build(group: pd.DataFrame) -> pd.DataFrame:
+    if len(group) + 1 > SHEET_ROW_LIMIT:
+        raise ValueError(
+            f"invoice {group['invoice_no'].iloc[0]} has {len(group)} posting lines, more than one "
+            "worksheet holds; export it from the postings table instead"
+        )
     group = group.sort_values("line_no", kind="stable")
     rows = [(1, list(SHEET_HEADERS))]
     values = group[SHEET_HEADERS].astype(object).itertuples(index=False, name=None)
