@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import sum_or_zero
 from ledgerloom.functions.text import code_text, strip_code, vehicle_key
 from ledgerloom.operators.feeds import LEASE, PASS_ON
 
@@ -74,21 +73,28 @@ def approx_amount_quantiles(
 
 
 def vehicle_costs(lease_lines: DataFrame, pass_on_lines: DataFrame) -> DataFrame:
-    """Invoiced cost per vehicle over all workbooks, lease and passed-on charges apart."""
+    """Invoiced cost per vehicle over all workbooks, lease and passed-on charges apart.
+
+    Sums are first taken per vehicle and workbook with hash aggregates (string minimum and
+    maximum force a sort-based aggregate), so the final aggregate that finds the first and
+    last workbook sees one row per vehicle and workbook instead of every line.
+    """
 
     def feed_sum(feed: str):
-        return F.coalesce(F.sum(F.when(F.col("feed") == feed, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
+        return F.sum(F.when(F.col("feed") == feed, F.col("amount")))
 
-    return (
+    per_batch = (
         _keyed_vehicles(lease_lines, pass_on_lines)
-        .groupBy(F.col("vehicle_key").alias("vehicle"))
-        .agg(
-            feed_sum(LEASE).alias("lease_amount"),
-            feed_sum(PASS_ON).alias("pass_on_amount"),
-            F.count(F.lit(1)).alias("lines"),
-            F.min("batch_id").alias("first_batch"),
-            F.max("batch_id").alias("last_batch"),
-        )
+        .groupBy("vehicle_key", "batch_id")
+        .agg(feed_sum(LEASE).alias("_lease"), feed_sum(PASS_ON).alias("_pass_on"), F.count(F.lit(1)).alias("_n"))
+    )
+    money = "decimal(28,2)"
+    return per_batch.groupBy(F.col("vehicle_key").alias("vehicle")).agg(
+        F.coalesce(F.sum("_lease"), F.lit(0)).cast(money).alias("lease_amount"),
+        F.coalesce(F.sum("_pass_on"), F.lit(0)).cast(money).alias("pass_on_amount"),
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
     )
 
 

@@ -61,18 +61,25 @@ def resent_invoice_lines(lines: DataFrame) -> DataFrame:
 
 
 def invoice_batch_spread(lease_lines: DataFrame, pass_on_lines: DataFrame) -> DataFrame:
-    """Invoice numbers whose lines come in two or more workbooks."""
+    """Invoice numbers whose lines come in two or more workbooks.
+
+    Lines are counted per invoice and workbook first (a hash aggregate), so the per-invoice
+    aggregate works on one row per workbook."""
     both = lease_lines.select(F.lit(LEASE).alias("feed"), "invoice_no", "batch_id").unionByName(
         pass_on_lines.select(F.lit(PASS_ON).alias("feed"), "invoice_no", "batch_id")
     )
-    return (
+    per_batch = (
         both.where(F.col("invoice_no").isNotNull())
-        .groupBy("feed", "invoice_no")
+        .groupBy("feed", "invoice_no", "batch_id")
+        .agg(_count().alias("_n"))
+    )
+    return (
+        per_batch.groupBy("feed", "invoice_no")
         .agg(
-            F.count_distinct("batch_id").alias("batches"),
+            _count().alias("batches"),
             F.min("batch_id").alias("first_batch"),
             F.max("batch_id").alias("last_batch"),
-            _count().alias("lines"),
+            F.sum("_n").cast("bigint").alias("lines"),
         )
         .where(F.col("batches") >= 2)
     )
@@ -240,9 +247,12 @@ def charge_code_usage(
     """Per feed and code: use over all workbooks and whether a mapping row covers it."""
 
     def usage(feed: str, lines: DataFrame, code, keys: DataFrame, bound) -> DataFrame:
-        used = lines.withColumn("code", code).groupBy("code").agg(
-            _count().alias("lines"),
-            sum_or_zero("amount").alias("amount"),
+        per_batch = lines.withColumn("code", code).groupBy("code", "batch_id").agg(
+            _count().alias("_n"), F.sum("amount").alias("_amount")
+        )
+        used = per_batch.groupBy("code").agg(
+            F.sum("_n").cast("bigint").alias("lines"),
+            sum_or_zero("_amount").alias("amount"),
             F.min("batch_id").alias("first_batch"),
             F.max("batch_id").alias("last_batch"),
         )

@@ -65,7 +65,8 @@ def landed_row_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resent_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.resent_invoice_lines(_lease(_tables(spark, tables_dir)))
+    lines = _lease(_tables(spark, tables_dir), *quality.LEASE_CONTENT)
+    return quality.resent_invoice_lines(lines)
 
 
 def invoice_batch_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
