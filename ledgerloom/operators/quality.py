@@ -6,6 +6,7 @@ All reports count a landed ``(batch_id, row_no)`` once; callers pass de-duplicat
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -42,21 +43,40 @@ def landed_row_repeats(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
 
+def batch_positions(lines: DataFrame) -> tuple[F.Column, Callable[[F.Column], F.Column]]:
+    """Position of each batch in name order, as a Column over ``batch_id``, and a function that
+    turns a position Column back into the batch name.
+
+    The batch names (one per workbook) are the only values gathered on the driver.  Working on
+    integer positions lets ``min`` run as a hash aggregate; on strings Spark sorts instead.
+    """
+    names = sorted(r["batch_id"] for r in lines.select("batch_id").distinct().collect())
+    position = F.create_map(*[x for i, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(i))])
+    name_array = F.array(*[F.lit(n) for n in names])
+
+    def name_of(pos: F.Column) -> F.Column:
+        return F.element_at(name_array, pos.cast("int"))
+
+    return F.element_at(position, F.col("batch_id")), name_of
+
+
 def resent_invoice_lines(lines: DataFrame) -> DataFrame:
     """Lease lines whose content already came in an earlier workbook.
 
     The earliest batch per content is an aggregate (combined map-side, so a very common content
     costs no more than a rare one) joined back to the lines null-safely.
     """
-    first = lines.groupBy(*LEASE_CONTENT).agg(F.min("batch_id").alias("first_batch"))
-    first = first.select(*[F.col(c).alias(f"_c_{c}") for c in LEASE_CONTENT], "first_batch")
+    pos, name_of = batch_positions(lines)
+    keyed = lines.withColumn("_pos", pos)
+    first = keyed.groupBy(*LEASE_CONTENT).agg(F.min("_pos").alias("_first_pos"))
+    first = first.select(*[F.col(c).alias(f"_c_{c}") for c in LEASE_CONTENT], "_first_pos")
     cond = None
     for c in LEASE_CONTENT:
-        term = lines[c].eqNullSafe(first[f"_c_{c}"])
+        term = keyed[c].eqNullSafe(first[f"_c_{c}"])
         cond = term if cond is None else cond & term
-    j = lines.join(first, cond, "inner")
-    return j.where(F.col("first_batch") < F.col("batch_id")).select(
-        "batch_id", "row_no", "invoice_no", "first_batch", "amount"
+    j = keyed.join(first, cond, "inner")
+    return j.where(F.col("_first_pos") < F.col("_pos")).select(
+        "batch_id", "row_no", "invoice_no", name_of(F.col("_first_pos")).alias("first_batch"), "amount"
     )
 
 
