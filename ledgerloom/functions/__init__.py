@@ -4,6 +4,7 @@ from ledgerloom.functions.calendar import (
     accrual_start,
     batch_month,
     batch_posting_date,
+    invoice_period,
     month_prefix,
     months_between_periods,
     next_month,
@@ -27,6 +28,7 @@ __all__ = [
     "batch_posting_date",
     "code_text",
     "gross_amount",
+    "invoice_period",
     "is_prepaid",
     "month_prefix",
     "months_between_periods",

@@ -67,11 +67,18 @@ def months_between_periods(later: Column, earlier: Column) -> Column:
     ).cast("int")
 
 
+def invoice_period(period: Column | str) -> Column:
+    """The billed month of a period as ``yyyy - MM``: characters 1-4, a separator, characters
+    5-6.  No date validation: a malformed period gives a string no month equals."""
+    p = _col(period)
+    return F.concat(F.substring(p, 1, 4), F.lit(" - "), F.substring(p, 5, 2))
+
+
 def is_prepaid(period: Column | str, posting_date: Column | dt.date | str) -> Column:
-    """True exactly when characters 1-6 of the period are the year and month after the posting
-    month.  Null, short and otherwise formed periods are not prepaid (never null)."""
-    target = F.date_format(next_month(posting_date), "yyyyMM")
-    return F.coalesce(F.substring(_col(period), 1, 6) == target, F.lit(False))
+    """True exactly when the period's billed month is the month after the posting month.
+    Past, later, malformed, short and null periods are not prepaid (never null)."""
+    target = F.date_format(next_month(posting_date), "yyyy - MM")
+    return F.coalesce(invoice_period(period) == target, F.lit(False))
 
 
 def accrual_start(posting_date: Column | dt.date | str) -> Column:
