@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _batch_order(maps: DataFrame) -> DataFrame:
-    """Position of every batch in name order.  One row per workbook, so this small global
-    numbering holds as many rows as there are workbooks."""
-    batches = maps.select("batch_id").distinct()
-    return batches.withColumn("batch_pos", F.row_number().over(Window.orderBy("batch_id")))
-
-
 def cost_center_map_history(maps: DataFrame) -> DataFrame:
     """History rows rebuilt from per-batch maps (``batch_id, cost_center, unit``).
 
     The run detection window is partitioned by cost centre and holds one row per workbook that
-    lists it, so it stays small however many lines the workbooks carry.
+    lists it, so it stays small however many lines the workbooks carry.  Only the batch names
+    (one per workbook) are gathered on the driver.
     """
-    x = maps.join(F.broadcast(_batch_order(maps)), "batch_id")
+    names = sorted(r["batch_id"] for r in maps.select("batch_id").distinct().collect())
+    if not names:
+        return maps.select(
+            "cost_center",
+            F.col("batch_id").alias("valid_from"),
+            F.col("batch_id").alias("valid_to"),
+            "unit",
+            F.lit(True).alias("current"),
+        ).limit(0)
+    # Batch positions in name order as a literal map: one entry per workbook.
+    position = F.create_map(*[x for i, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(i))])
+    x = maps.withColumn("batch_pos", F.element_at(position, F.col("batch_id")))
     w = Window.partitionBy("cost_center").orderBy("batch_pos")
     prev_pos = F.lag("batch_pos").over(w)
     prev_unit = F.lag("unit").over(w)
@@ -38,7 +43,7 @@ def cost_center_map_history(maps: DataFrame) -> DataFrame:
         F.max("batch_id").alias("valid_to"),
         F.first("unit").alias("unit"),
     )
-    newest = maps.agg(F.max("batch_id").alias("b")).first()["b"]
+    newest = names[-1]
     return hist.select(
         "cost_center", "valid_from", "valid_to", "unit", (F.col("valid_to") == F.lit(newest)).alias("current")
     )

@@ -54,15 +54,17 @@ def suggest_for_texts(
     codes: DataFrame,
     lease_accounts: DataFrame,
     pass_on_accounts: DataFrame,
-    row_bound: int | None = None,
     rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Best mapped row for each text ``code`` (ties: higher score, then account, then text)."""
+    """Best mapped row for each text ``code`` (ties: higher score, then account, then text).
+
+    The trigrams of the mapped texts are counted first (a job over the two mapping tables) and
+    broadcast only within ``rules.max_broadcast_rows``; beyond it the join is shuffled."""
     known = mapped_texts(lease_accounts, pass_on_accounts).withColumn("_grams", trigrams(F.col("text")))
     known_grams = known.select(
         "text", *SUGGESTION_FIELDS, F.size("_grams").alias("_n_known"), F.explode("_grams").alias("gram")
     )
-    known_grams = bounded_broadcast(known_grams, None if row_bound is None else row_bound * 200, rules)
+    known_grams = bounded_broadcast(known_grams, known_grams.count(), rules)
     c = codes.where(F.col("code").isNotNull()).withColumn("_grams", trigrams(F.col("code")))
     code_grams = c.select("code", F.size("_grams").alias("_n_code"), F.explode("_grams").alias("gram"))
     shared = (
@@ -79,7 +81,13 @@ def suggest_for_texts(
     return best.select("code", F.col("text").alias("matched_text"), *SUGGESTION_FIELDS, "score")
 
 
-def suggest_for_numbers(codes: DataFrame, pass_on_accounts: DataFrame, block: int = 10) -> DataFrame:
+def suggest_for_numbers(
+    codes: DataFrame,
+    pass_on_accounts: DataFrame,
+    accounts_row_bound: int | None = None,
+    block: int = 10,
+    rules: PostingRules = DEFAULT_RULES,
+) -> DataFrame:
     """Nearest mapped pass-on code in the same block of ``block`` codes (ties: lower code)."""
     known = pass_on_accounts.where(F.col("charge_code").isNotNull()).select(
         F.col("charge_code").alias("_known"), F.col("charge_desc").alias("matched_text"), *SUGGESTION_FIELDS
@@ -87,7 +95,7 @@ def suggest_for_numbers(codes: DataFrame, pass_on_accounts: DataFrame, block: in
     known = known.withColumn("_block", F.floor(F.col("_known") / block))
     c = codes.where(F.col("code").isNotNull()).withColumn("_num", F.col("code").cast("bigint"))
     c = c.withColumn("_block", F.floor(F.col("_num") / block))
-    j = c.join(F.broadcast(known), "_block")
+    j = c.join(bounded_broadcast(known, accounts_row_bound, rules), "_block")
     dist = F.abs(F.col("_num") - F.col("_known"))
     w = Window.partitionBy("code").orderBy(dist, F.col("_known"), "account")
     best = j.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
@@ -121,9 +129,8 @@ def charge_account_suggestions(
         .groupBy(code_text("charge_code").alias("code"))
         .agg(F.count(F.lit(1)).alias("lines"), sum_or_zero("amount").alias("amount"))
     )
-    bound = None if lease_bound is None or pass_on_bound is None else lease_bound + pass_on_bound
-    lease_s = suggest_for_texts(lease_unmapped.select("code"), lease_accounts, pass_on_accounts, bound, rules)
-    pass_s = suggest_for_numbers(pass_unmapped.select("code"), pass_on_accounts)
+    lease_s = suggest_for_texts(lease_unmapped.select("code"), lease_accounts, pass_on_accounts, rules)
+    pass_s = suggest_for_numbers(pass_unmapped.select("code"), pass_on_accounts, pass_on_bound, rules=rules)
     lease_out = lease_unmapped.join(lease_s, "code", "left").withColumn("feed", F.lit(LEASE))
     pass_out = pass_unmapped.join(pass_s, "code", "left").withColumn("feed", F.lit(PASS_ON))
     cols = ["feed", "code", "lines", "amount", "matched_text", *SUGGESTION_FIELDS, "score"]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import sum_or_zero
 from ledgerloom.functions.text import code_text, strip_code
 from ledgerloom.operators.feeds import LEASE, PASS_ON
+from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.plans.incremental import post_new_batches, stored_postings
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.schemas import TABLE_SCHEMAS
@@ -122,7 +123,8 @@ def unmapped_code_stream(
             .dropDuplicatesWithinWatermark(["batch_id", "row_no"])
             .select(F.lit(feed).alias("feed"), code.alias("code"), "batch_id", "amount")
         )
-        return s.join(F.broadcast(keys), s["code"].eqNullSafe(keys["_key"]), "left_anti")
+        keys = bounded_broadcast(keys, keys.count(), rules)
+        return s.join(keys, s["code"].eqNullSafe(keys["_key"]), "left_anti")
 
     both = watch("lease_lines", LEASE, strip_code("charge_code"), lease_keys).unionByName(
         watch("pass_on_lines", PASS_ON, code_text("charge_code"), pass_on_keys)
