@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of landed tables.
 
-    spark-submit -m ledgerloom posting_run /data/landed --output /shared/ledger
+    spark-submit --py-files ledgerloom.zip ledgerloom/__main__.py posting_run /data/landed --output /shared/ledger
     python -m ledgerloom posting_history /data/landed --show 20
 
 Jobs that store tables write below ``--output`` (or the session's shared folder); the job's
