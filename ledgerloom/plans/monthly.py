@@ -55,14 +55,6 @@ def latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_listing_row(listing).select("file_name", "modified_at")
 
 
-def _stored_map_context(spark, tables_dir, out: str, posting_date: Date, rules) -> PostingContext:
-    """Context of the latest batch whose cost-centre map is built, stored and read back."""
-    ctx = PostingContext.latest(spark, tables_dir, posting_date, rules)
-    stored = store_and_read(build_cost_center_map(ctx.tables.cost_center_source), f"{out}/cost_center_map")
-    ctx.stored_map = stored
-    return ctx
-
-
 def cost_center_map(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the latest batch's cost-centre to unit map (first sheet row wins) and store it,
     replacing the stored map of the previous run."""
@@ -154,12 +146,14 @@ def _post_feeds(
     output_dir: str | None,
     rules: PostingRules,
 ) -> DataFrame:
-    """Store the map, check the feeds' codes before any other write (a missing code stops the
-    run, naming every missing code), then store postings by feed and invoice, the rounding
-    alerts and the rejected lines.  Returns the stored postings."""
+    """Check the feeds' codes before any write (a missing code stops the run, naming every
+    missing code), then store the cost-centre map, the postings by feed and invoice, the
+    rounding alerts and the rejected lines.  Returns the stored postings."""
     out = output_path(spark, job, output_dir)
-    ctx = _stored_map_context(spark, tables_dir, out, posting_date, rules)
+    ctx = PostingContext.latest(spark, tables_dir, posting_date, rules)
     require_mapped(ctx.missing_codes().where(F.col("feed").isin(feeds)).drop("batch_id"))
+    # The sheet's row count, taken with the mapping counts, stays a valid bound of the map.
+    ctx.stored_map = store_and_read(build_cost_center_map(ctx.tables.cost_center_source), f"{out}/cost_center_map")
     postings = None
     for feed in feeds:
         p = ctx.postings(feed, by_vehicle and feed == PASS_ON).drop("batch_id")
