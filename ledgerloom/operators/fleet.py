@@ -30,17 +30,20 @@ def vehicles_per_cost_center(lease_lines: DataFrame, pass_on_lines: DataFrame) -
     )
 
 
-def approx_distinct_vehicles(lease_lines: DataFrame, pass_on_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The same groups with a HyperLogLog++ estimate of the distinct vehicles.
+def approx_distinct_vehicles(lease_lines: DataFrame, pass_on_lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """The same groups with a HyperLogLog estimate of the distinct vehicles.
 
-    One aggregation with fixed-size sketches (no distinct shuffle); ``rsd`` 0.01 puts a 5 % error
-    five standard errors away.
+    One aggregation with Apache DataSketches HLL sketches (no distinct shuffle).  A sketch
+    starts sparse and grows with the vehicles it sees, so many small groups stay cheap; with
+    ``lg_config_k`` 14 the relative standard error is about 0.8 %, which puts a 5 % error six
+    standard errors away.  The sketches merge, so per-workbook sketches can be combined later.
     """
+    sketch = F.hll_sketch_agg("vehicle_key", lg_config_k)
     return (
         _keyed_vehicles(lease_lines, pass_on_lines)
         .groupBy("feed", "batch_id", "cost_center")
         .agg(
-            F.approx_count_distinct("vehicle_key", rsd).alias("vehicles_est"),
+            F.hll_sketch_estimate(sketch).cast("bigint").alias("vehicles_est"),
             F.count(F.lit(1)).alias("lines"),
         )
     )
