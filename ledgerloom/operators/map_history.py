@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cost_center_map_history(maps: DataFrame) -> DataFrame:
+def cost_center_map_history(maps: DataFrame, batch_names: list[str] | None = None) -> DataFrame:
     """History rows rebuilt from per-batch maps (``batch_id, cost_center, unit``).
 
     The run detection window is partitioned by cost centre and holds one row per workbook that
     lists it, so it stays small however many lines the workbooks carry.  Only the batch names
-    (one per workbook) are gathered on the driver.
+    (one per workbook) are gathered on the driver, unless the caller already has them.
     """
-    names = sorted(r["batch_id"] for r in maps.select("batch_id").distinct().collect())
+    if batch_names is None:
+        batch_names = [r["batch_id"] for r in maps.select("batch_id").distinct().collect()]
+    names = sorted(batch_names)
     if not names:
         return maps.select(
             "cost_center",

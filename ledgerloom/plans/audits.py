@@ -179,7 +179,7 @@ def cost_center_map_history(spark: SparkSession, tables_dir: str, output_dir: st
     )
     previous = max(done) if done else None
     if previous is None:
-        history = build_history(maps)
+        history = build_history(maps, batches)
     else:
         history = spark.read.parquet(f"{out}/snapshot={previous}")
         for b in [b for b in batches if b > previous]:
