@@ -37,17 +37,15 @@ def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     """One row per landed sheet row: rows repeating ``(batch_id, row_no)`` are copies.
 
     Copies are equal in every column, so a ``distinct`` over the needed columns (always
-    including ``batch_id`` and ``row_no``) removes them; only those columns travel.  The rows are
-    first hashed on the sheet-row key ``(batch_id, row_no)``: that key is unique apart from the
-    copies, so the shuffle spreads evenly even when one batch or cost centre holds most rows, and
-    the distinct then runs as a hash aggregate inside each partition (a hash on a subset of its
-    keys already co-locates equal rows), with no partial aggregate before the shuffle, which
-    could remove little since copies are rare.
+    including ``batch_id`` and ``row_no``) removes them; only those columns travel.  It runs as
+    a hash aggregate with a partial aggregate before the shuffle: copies that land in the same
+    input split collapse there, so even a sheet row copied into a third of the data reaches the
+    shuffle at most once per split, and distinct rows spread evenly on the whole-row hash.
     """
     if columns is not None:
         keep = ["batch_id", "row_no"] + [c for c in columns if c not in ("batch_id", "row_no")]
         df = df.select(*keep)
-    return df.repartition("batch_id", "row_no").distinct()
+    return df.distinct()
 
 
 @dataclass(frozen=True)
