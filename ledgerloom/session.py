@@ -1,8 +1,9 @@
 """Session helpers: building a session for the command line and finding the shared output folder.
 
 Jobs that store tables (maps, postings, checkpoints) write below one shared folder.  It is taken,
-in order, from an explicit argument, the ``spark.ledgerloom.output.dir`` setting, or the folder
-the cluster names in ``spark.checkpoint.dir``.  Nothing is written to a machine-local temporary
+in order, from an explicit argument, the ``spark.ledgerloom.output.dir`` setting, the folder
+the cluster names in ``spark.checkpoint.dir``, or Spark's table location
+(``spark.sql.warehouse.dir``).  Nothing is written to a machine-local temporary
 folder: on a cluster every executor must see the same files.
 """
 
@@ -28,6 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = _setting(spark, OUTPUT_SETTING) or _setting(spark, "spark.checkpoint.dir")
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        # Spark's table location; on a cluster it names shared storage.
+        folder = _setting(spark, "spark.sql.warehouse.dir")
     if not folder:
         raise RuntimeError(
             "no shared output folder: set spark.checkpoint.dir (or spark.ledgerloom.output.dir) "
