@@ -1,14 +1,22 @@
 """Approximate reports checked against exact answers computed by brute force."""
 
 import math
+import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import audits
 
 
-def test_vehicle_estimate_within_five_percent(spark, sf_dir):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def test_vehicle_estimate_within_five_percent(spark, folder):
+    sf_dir = folder
     exact = {(r[0], r[1], r[2]): (r[3], r[4]) for r in audits.vehicles_per_cost_center(spark, sf_dir).collect()}
     est = {(r[0], r[1], r[2]): (r[3], r[4]) for r in audits.approx_distinct_vehicles(spark, sf_dir).collect()}
     assert exact.keys() == est.keys()
@@ -18,7 +26,8 @@ def test_vehicle_estimate_within_five_percent(spark, sf_dir):
         assert abs(got - vehicles) <= 0.05 * vehicles, (key, got, vehicles)
 
 
-def test_quantile_ranks_within_one_percent(spark, sf_dir):
+def test_quantile_ranks_within_one_percent(spark, folder):
+    sf_dir = folder
     from ledgerloom.functions.text import strip_code
     from ledgerloom.sources.tables import distinct_lines, read_table
 
