@@ -63,18 +63,14 @@ def batch_positions(lines: DataFrame) -> tuple[F.Column, Callable[[F.Column], F.
 def resent_invoice_lines(lines: DataFrame) -> DataFrame:
     """Lease lines whose content already came in an earlier workbook.
 
-    The earliest batch per content is an aggregate (combined map-side, so a very common content
-    costs no more than a rare one) joined back to the lines null-safely.
+    The content is one struct column: struct equality treats null fields as equal, so the
+    earliest batch per content (an aggregate, combined map-side, so a very common content costs
+    no more than a rare one) joins back on a plain key and reuses the aggregate's partitioning.
     """
     pos, name_of = batch_positions(lines)
-    keyed = lines.withColumn("_pos", pos)
-    first = keyed.groupBy(*LEASE_CONTENT).agg(F.min("_pos").alias("_first_pos"))
-    first = first.select(*[F.col(c).alias(f"_c_{c}") for c in LEASE_CONTENT], "_first_pos")
-    cond = None
-    for c in LEASE_CONTENT:
-        term = keyed[c].eqNullSafe(first[f"_c_{c}"])
-        cond = term if cond is None else cond & term
-    j = keyed.join(first, cond, "inner")
+    keyed = lines.withColumn("_content", F.struct(*LEASE_CONTENT)).withColumn("_pos", pos)
+    first = keyed.groupBy("_content").agg(F.min("_pos").alias("_first_pos"))
+    j = keyed.join(first, "_content")
     return j.where(F.col("_first_pos") < F.col("_pos")).select(
         "batch_id", "row_no", "invoice_no", name_of(F.col("_first_pos")).alias("first_batch"), "amount"
     )
