@@ -155,3 +155,17 @@ def test_malformed_amount_fails(spark):
     df = spark.createDataFrame([("1,5",)], "amount string")
     with pytest.raises((NumberFormatException, PySparkException, Exception)):
         df.select(F.col("amount").cast("decimal(18,2)")).collect()
+
+
+def test_pass_on_postings_by_vehicle_carry_the_vehicle(spark):
+    ctx = _ctx(spark)
+    rows = rows_of(ctx.postings("pass_on", by_vehicle=True).drop("batch_id"))
+    lines = [r for r in rows if not r[3]]
+    balancing = [r for r in rows if r[3]]
+    # The line without a vehicle (code 3 on invoice 2001) is left out of the vehicle groups.
+    assert sorted((r[1], r[15]) for r in lines) == [(2001, "AA1"), (2001, "AA3"), (2002, "BB1")]
+    assert all(r[15] is None for r in balancing) and len(balancing) == 2
+    nets = {inv: sum((r[9] for r in rows if r[1] == inv), D(0)) for inv in (2001, 2002)}
+    assert nets == {2001: D("450.00"), 2002: D("75.00")}
+    header = ctx.postings("pass_on", by_vehicle=True).columns
+    assert header[-1] == "vehicle"
