@@ -1,15 +1,19 @@
 """Session helpers: building a session for the command line and finding the shared output folder.
 
 Jobs that store tables (maps, postings, checkpoints) write below one shared folder.  It is taken,
-in order, from an explicit argument, the ``spark.ledgerloom.output.dir`` setting, the folder
-the cluster names in ``spark.checkpoint.dir``, or Spark's table location
-(``spark.sql.warehouse.dir``).  Nothing is written to a machine-local temporary
-folder: on a cluster every executor must see the same files.
+in order, from an explicit argument, the ``spark.ledgerloom.output.dir`` setting, or the folder
+the cluster names in ``spark.checkpoint.dir``.  Without any of these the jobs stop with an error:
+on a cluster every executor must see the same files, which a machine-local default can't promise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import os
+import zipfile
+
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "spark.ledgerloom.output.dir"
 
@@ -29,9 +33,6 @@ def shared_folder(spark: SparkSession) -> str:
     folder = _setting(spark, OUTPUT_SETTING) or _setting(spark, "spark.checkpoint.dir")
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        # Spark's table location; on a cluster it names shared storage.
-        folder = _setting(spark, "spark.sql.warehouse.dir")
     if not folder:
         raise RuntimeError(
             "no shared output folder: set spark.checkpoint.dir (or spark.ledgerloom.output.dir) "
@@ -46,16 +47,30 @@ def output_path(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return f"{base}/{job}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full address of ``path`` in its own file system, whatever the working directory."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(target).toString().rstrip("/")
+
+
 def source_state_path(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None = None) -> str:
     """State folder of a job that remembers what it has processed, one per source folder, so
     that two sources never share a record."""
-    import hashlib
-    import os
-
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(qualified_path(spark, tables_dir).encode()).hexdigest()[:12]
     return output_path(spark, f"{job}/{key}", output_dir)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and read it back, so that later steps neither
+    recompute it nor lose it with an executor."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def build_session(app_name: str = "ledgerloom", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on; cluster settings come from spark-submit."""
     builder = SparkSession.builder.appName(app_name)
@@ -72,30 +87,23 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None) -> Sp
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (needed by the few Arrow/pandas steps).
+    """Make this package importable in Python workers (needed by the Arrow and pandas steps).
 
-    Where the package is installed on the cluster this is harmless; otherwise it is zipped once
-    per session into the shared folder and distributed with ``addPyFile``.
+    It is zipped once per session into the folder from which Spark hands files to executors, so
+    no shared folder is involved.  Where the package is installed on the cluster this is harmless.
     """
-    import os
-    import uuid
-    import zipfile
-
-    if getattr(spark.sparkContext, "_ledgerloom_shipped", False):
+    context = spark.sparkContext
+    if getattr(context, "_ledgerloom_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = shared_folder(spark)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        spark.sparkContext._ledgerloom_shipped = True
-        return
-    os.makedirs(f"{local}/pyfiles", exist_ok=True)
-    target = f"{local}/pyfiles/ledgerloom-{uuid.uuid4().hex[:8]}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    folder = os.path.join(SparkFiles.getRootDirectory(), "packages")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "ledgerloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
-    spark.sparkContext._ledgerloom_shipped = True
+    context.addPyFile(archive)
+    context._ledgerloom_shipped = True
