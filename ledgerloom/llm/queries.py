@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, simhash, token_counts
+from ledgerloom.llm import byte_bpe, personal_data, quality, secrets, simhash, spans, token_counts
 from ledgerloom.session import ship_package
 from ledgerloom.sources.tables import read_table
 
@@ -54,3 +54,51 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     found = simhash.simhash_components(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+LABELLED_FOR_TEST = 5
+QUALITY_LIMIT = 0.3
+
+
+def quality_weights(docs: DataFrame, labels: DataFrame) -> bytes:
+    """A quality model learned from labelled documents, a fifth of which stay held out."""
+    learned_from = labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % LABELLED_FOR_TEST != 0)
+    return quality.fit(quality.training_sample(docs, learned_from, "doc_id", "quality"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality and predict its label."""
+    ship_package(spark)
+    docs = read_table(spark, tables_dir, "documents")
+    weights = quality_weights(docs, read_table(spark, tables_dir, "labels"))
+    scored = docs.select(
+        "doc_id",
+        (F.crc32(F.col("doc_id").cast("string").cast("binary")) % LABELLED_FOR_TEST == 0).alias("held_out"),
+        quality.score(F.col("text"), weights).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_LIMIT).cast("int"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find credentials and other secrets in every document."""
+    found = read_table(spark, tables_dir, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    return _span_report(found, ["assign", "access", "hex"])
+
+
+def _span_report(found: DataFrame, shapes: list[str]) -> DataFrame:
+    """Counts and a digest of the spans of known shape, and all spans listed."""
+    known = F.filter("found", lambda span: span["kind"].isin(shapes))
+    return found.select(
+        "doc_id",
+        *(spans.kind_count(F.col("found"), kind).alias(f"n_{kind}") for kind in shapes),
+        _sha256(spans.listing(known)).alias("base_sha256"),
+        spans.listing(F.col("found")).alias("spans"),
+    )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data, and words that reveal it, in every document."""
+    ship_package(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_spans(docs, personal_data.revealing_terms(docs), name="found")
+    return _span_report(found, ["email", "ip", "card", "phone"])
