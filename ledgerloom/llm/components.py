@@ -42,8 +42,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     first, second = (F.col(f"`{name}`") for name in links.columns)
     links = cut_lineage(
-        links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
-        .where(first.isNotNull() & second.isNotNull() & (first != second))
+        links.where(first != second)
+        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
         .distinct()
     )
     before, state = None, _state(links)

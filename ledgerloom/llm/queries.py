@@ -7,12 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, personal_data, quality, secrets, simhash, spans, token_counts
+from ledgerloom.llm import (
+    byte_bpe,
+    mixing,
+    near_vectors,
+    personal_data,
+    quality,
+    secrets,
+    simhash,
+    spans,
+    token_counts,
+    vector_search,
+)
 from ledgerloom.session import ship_package
 from ledgerloom.sources.tables import read_table
 
 
-def _tokenizer_path(name: str, folder: str | None) -> str:
+def tokenizer_path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -23,7 +34,7 @@ def _sha256(text: Column) -> Column:
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE, decode the ids again, and report digests of both."""
     ship_package(spark)
-    ranks = byte_bpe.read_ranks(spark, _tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    ranks = byte_bpe.read_ranks(spark, tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     ids = read_table(spark, tables_dir, "documents").select(
         "doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids")
     )
@@ -40,7 +51,7 @@ def document_token_counts(
 ) -> DataFrame:
     """Count the tokens of every document and mark those over a context limit."""
     ship_package(spark)
-    tokenizer = token_counts.read_tokenizer(spark, _tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    tokenizer = token_counts.read_tokenizer(spark, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     counted = read_table(spark, tables_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -102,3 +113,38 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = personal_data.with_personal_spans(docs, personal_data.revealing_terms(docs), name="found")
     return _span_report(found, ["email", "ip", "card", "phone"])
+
+
+def corpus_levels() -> dict[str, Column]:
+    """The tree that documents are mixed by: domain, language and source.  Sources are numbered by
+    the domain they were collected from."""
+    number = F.regexp_extract("source", "([0-9]+)$", 1).try_cast("int")
+    domain = F.when(number < 10, "web").when(number < 15, "reference").otherwise("forum")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
+TARGET_WEIGHTS = {
+    "domain": {"web": 0.5, "reference": 0.3, "forum": 0.2},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+}
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose documents so that domains, languages and sources meet their target weights."""
+    docs = read_table(spark, tables_dir, "documents")
+    mixed = mixing.mixture(docs, corpus_levels(), TARGET_WEIGHTS)
+    return mixed.select(
+        "doc_id", corpus_levels()["domain"].alias("domain"), "lang", "source", mixing.word_count(F.col("text")).alias("n_tokens"), "epoch"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the embeddings that are nearly the same and name each group's first."""
+    ship_package(spark)
+    return near_vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the five embeddings most like each fiftieth one."""
+    ship_package(spark)
+    return vector_search.top_matches(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
