@@ -23,7 +23,7 @@ from ledgerloom.session import ship_package
 from ledgerloom.sources.tables import read_table
 
 
-def tokenizer_path(name: str, folder: str | None) -> str:
+def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
