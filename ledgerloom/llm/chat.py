@@ -37,6 +37,8 @@ TURNS_TYPE = "array<struct<role:string,text:string>>"
 FEATURE_SIZES = [1 + len(ROLES), 2, 2, 5]
 N_STATES = 2 * len(ROLES)
 SMOOTHING = 0.1
+# Part of a feature's values that follows no pattern, so that one odd line doesn't decide a role.
+SURPRISE = 0.05
 
 
 def speaker_mark(line: str) -> tuple[int, int]:
@@ -70,7 +72,13 @@ class RoleModel:
         with np.errstate(divide="ignore"):
             smoothed = np.where(allowed, changes + SMOOTHING, 0)
             self.changes = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-        self.features = [np.log((n + SMOOTHING) / (n + SMOOTHING).sum(axis=1, keepdims=True)) for n in features]
+        # Before any count, a turn's first line bears its own role's mark and other lines bear none.
+        marks = features[0].copy()
+        for state in range(N_STATES):
+            marks[state, 0 if state % 2 else 1 + state // 2] += 1
+        features = [marks, *features[1:]]
+        shares = [(n + SMOOTHING) / (n + SMOOTHING).sum(axis=1, keepdims=True) for n in features]
+        self.features = [np.log((1 - SURPRISE) * share + SURPRISE / share.shape[1]) for share in shares]
 
     def states(self, features: np.ndarray) -> np.ndarray:
         """The likeliest state of each line."""

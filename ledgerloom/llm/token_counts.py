@@ -25,6 +25,10 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
 )
+# Characters that every Unicode version sorts alike: up to Cyrillic, dashes and quotes, kana, common
+# ideographs.  Texts with others are parted by the tokenizer itself, whose Unicode version decides.
+SETTLED = ((0, 0x052F), (0x2010, 0x2027), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5))
+UNSETTLED = regex.compile("[^" + "".join(regex.escape(chr(a)) + "-" + regex.escape(chr(b)) for a, b in SETTLED) + "]")
 MAX_KNOWN = 1_000_000
 ENCODED_AT_ONCE = 20_000
 
@@ -43,14 +47,20 @@ class TokenCounter:
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.sizes: dict[str, int] = {}
 
+    def pre_tokens(self, text: str) -> list[str]:
+        """The pieces that the tokenizer encodes on their own."""
+        if UNSETTLED.search(text):
+            return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return PRE_TOKEN.findall(text)
+
     def frequencies(self, text: str) -> tuple[Counter, int]:
         """How often each pre-token occurs, and how many special tokens the text spells out."""
         if self.special is None or not self.special.search(text):
-            return Counter(PRE_TOKEN.findall(text)), 0
+            return Counter(self.pre_tokens(text)), 0
         parts = self.special.split(text)
         found: Counter = Counter()
         for part in parts:
-            found.update(PRE_TOKEN.findall(part))
+            found.update(self.pre_tokens(part))
         return found, len(parts) - 1
 
     def learn(self, pieces: set[str]) -> None:
