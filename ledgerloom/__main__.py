@@ -12,13 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerloom.plans import audits, exports, history, incremental, monthly
+from ledgerloom.plans import audits, exports, history, incremental, intake, monthly
 from ledgerloom.session import OUTPUT_SETTING, build_session
 from ledgerloom.streaming import postings as streaming
 
-MODULES = (monthly, history, incremental, audits, exports, streaming)
+MODULES = (monthly, history, incremental, audits, exports, intake, streaming)
 # Helpers with the same first parameters that are not batch jobs.
-NOT_JOBS = {"unmapped_code_stream"}
+NOT_JOBS = {"arrived_files"}
 
 
 def jobs() -> dict:

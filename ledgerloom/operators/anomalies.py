@@ -2,6 +2,7 @@
 
 For each workbook, a line is compared with the amounts its (feed, code, vehicle) carried in all
 earlier workbooks: their count, mean and standard deviation, accumulated month by month.  A line
+without a vehicle, or with too little history of its own, is compared with its charge code's.  It
 is flagged when enough history exists and its amount lies more than ``threshold`` standard
 deviations and more than ``min_relative`` of the mean away from the earlier mean, or differs from
 an always-identical earlier amount by more than ``min_change``.
@@ -33,7 +34,24 @@ def keyed_lines(lease_lines: DataFrame, pass_on_lines: DataFrame) -> DataFrame:
         F.lit(PASS_ON).alias("feed"), code_text("charge_code").alias("code"), vehicle_key("vehicle").alias("vehicle"), *cols
     )
     both = lease.unionByName(pass_on)
-    return both.where(F.col("code").isNotNull() & F.col("vehicle").isNotNull() & F.col("amount").isNotNull())
+    return both.where(F.col("code").isNotNull() & F.col("amount").isNotNull())
+
+
+def _earlier_amounts(lines: DataFrame, keys: list[str], min_history: int, name: str) -> DataFrame:
+    """Per key and workbook, what the earlier workbooks' amounts were like, as one struct column;
+    only where they held ``min_history`` lines or more."""
+    amount = F.col("amount").cast("double")
+    per_batch = lines.groupBy(*keys, "batch_id").agg(
+        F.count("*").alias("lines"),
+        F.sum(amount).alias("total"),
+        F.sum(amount * amount).alias("squares"),
+        F.min("amount").alias("low"),
+        F.max("amount").alias("high"),
+    )
+    earlier = Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(c).over(earlier).alias(c) for c in ("lines", "total", "squares")]
+    known = F.struct(*sums, F.min("low").over(earlier).alias("low"), F.max("high").over(earlier).alias("high"))
+    return per_batch.select(*keys, "batch_id", known.alias(name)).where(F.col(name)["lines"] >= min_history)
 
 
 def line_amount_anomalies(
@@ -44,37 +62,26 @@ def line_amount_anomalies(
     min_relative: float = 0.25,
 ) -> DataFrame:
     """Lines (from ``keyed_lines``) whose amount departs from the earlier workbooks' amounts."""
-    amount = F.col("amount").cast("double")
-    per_batch = lines.groupBy(*KEY, "batch_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(amount).alias("s"),
-        F.sum(amount * amount).alias("ss"),
-        F.min("amount").alias("lo"),
-        F.max("amount").alias("hi"),
+    of_vehicle = _earlier_amounts(lines.where("vehicle is not null"), KEY, min_history, "_vehicle")
+    of_code = _earlier_amounts(lines, ["feed", "code"], min_history, "_code")
+    judged = (
+        lines.join(of_vehicle, [*KEY, "batch_id"], "left")
+        .join(of_code, ["feed", "code", "batch_id"], "left")
+        .withColumn("_known", F.coalesce("_vehicle", "_code"))
+        .where("_known is not null")
+        .select(*lines.columns, "_known.*")
+        .withColumnRenamed("lines", "prior_lines")
     )
-    earlier = Window.partitionBy(*KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    history = per_batch.select(
-        *KEY,
-        "batch_id",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("prior_lines"),
-        F.sum("s").over(earlier).alias("_s"),
-        F.sum("ss").over(earlier).alias("_ss"),
-        F.min("lo").over(earlier).alias("_lo"),
-        F.max("hi").over(earlier).alias("_hi"),
-    ).where(F.col("prior_lines") >= min_history)
-    mean = F.col("_s") / F.col("prior_lines")
-    var = F.greatest(F.col("_ss") / F.col("prior_lines") - mean * mean, F.lit(0.0))
-    history = history.withColumn("expected", mean).withColumn("_sd", F.sqrt(var))
-    j = lines.join(history, [*KEY, "batch_id"])
-    z = (F.col("amount").cast("double") - F.col("expected")) / F.col("_sd")
-    constant = F.col("_lo") == F.col("_hi")
-    flagged = F.when(
-        constant, F.abs(F.col("amount") - F.col("_lo")) > F.lit(min_change)
-    ).otherwise(
-        (F.abs(z) > F.lit(threshold))
-        & (F.abs(F.col("amount").cast("double") - F.col("expected")) > F.lit(min_relative) * F.abs("expected"))
+    mean = F.col("total") / F.col("prior_lines")
+    spread = F.sqrt(F.greatest(F.col("squares") / F.col("prior_lines") - mean * mean, F.lit(0.0)))
+    judged = judged.withColumn("expected", mean).withColumn("_spread", spread)
+    difference = F.col("amount").cast("double") - F.col("expected")
+    z = difference / F.col("_spread")
+    constant = F.col("low") == F.col("high")
+    flagged = F.when(constant, F.abs(F.col("amount") - F.col("low")) > F.lit(min_change)).otherwise(
+        (F.abs(z) > threshold) & (F.abs(difference) > min_relative * F.abs("expected"))
     )
-    return j.where(flagged).select(
+    return judged.where(flagged).select(
         "feed",
         "batch_id",
         "row_no",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_or_zero
 from ledgerloom.functions.text import code_text, strip_code
-from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_FEED
+from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_BY_VEHICLE_FEED, PASS_ON_FEED
 from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 
@@ -95,20 +95,12 @@ def mapping_check(
     return lease.unionByName(pass_on).distinct()
 
 
-def require_mapped(missing: DataFrame, shown: int = 10_000) -> None:
-    """Stop the run when any code is missing, naming each missing code once.
-
-    Only distinct missing codes travel to the driver, at most ``shown`` of them (a mapping
-    has far fewer codes); the ``missing`` DataFrame itself is the complete list.
-    """
-    rows = (
-        missing.select("feed", "code").distinct().orderBy("feed", "code").limit(shown + 1).collect()
-    )
-    if not rows:
-        return
-    lines = [f"{r['feed']}: {r['code'] if r['code'] is not None else '<null>'}" for r in rows[:shown]]
-    more = "" if len(rows) <= shown else "\n... and more"
-    raise UnmappedCodesError("charge codes missing in the mapping:\n" + "\n".join(lines) + more)
+def require_mapped(missing: DataFrame) -> None:
+    """Stop the run when any code is missing, naming each missing code once."""
+    codes = missing.select("feed", "code").distinct().orderBy("feed", "code")
+    lines = [f"{r['feed']}: {'<null>' if r['code'] is None else r['code']}" for r in codes.toLocalIterator()]
+    if lines:
+        raise UnmappedCodesError("charge codes missing in the mapping:\n" + "\n".join(lines))
 
 
 def rejected_lines(
@@ -117,10 +109,12 @@ def rejected_lines(
     accounts: DataFrame,
     accounts_row_bound=None,
     rules: PostingRules = DEFAULT_RULES,
+    by_vehicle: bool = False,
 ) -> DataFrame:
     """Lines that contribute to no account group, with the first reason that drops them.
 
-    ``no_unit``: the cost centre gives no unit; ``null_key``: another charge key is null;
+    ``no_unit``: the cost centre gives no unit; ``null_key``: another charge key is null (postings split
+    by vehicle need the vehicle too);
     ``no_account``: no mapping row with every account field filled matches the code.
     """
     if feed == LEASE:
@@ -129,7 +123,7 @@ def rejected_lines(
         keys = strip_code("charge_code")
         other_keys = ["invoice_no", "_code", "vat_code", "customer_no"]
     else:
-        spec = PASS_ON_FEED
+        spec = PASS_ON_BY_VEHICLE_FEED if by_vehicle else PASS_ON_FEED
         x = lines_with_units.withColumn("_code", F.col("charge_code"))
         keys = F.col("charge_code")
         other_keys = [k if k != "charge_code" else "_code" for k in spec.charge_keys if k != "unit"]

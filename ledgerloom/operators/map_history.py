@@ -11,28 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.batches import numbered_batches
 
-def cost_center_map_history(maps: DataFrame, batch_names: list[str] | None = None) -> DataFrame:
+
+def cost_center_map_history(maps: DataFrame) -> DataFrame:
     """History rows rebuilt from per-batch maps (``batch_id, cost_center, unit``).
 
     The run detection window is partitioned by cost centre and holds one row per workbook that
-    lists it, so it stays small however many lines the workbooks carry.  Only the batch names
-    (one per workbook) are gathered on the driver, unless the caller already has them.
+    lists it, so it stays small however many lines the workbooks carry.  Workbooks are numbered in
+    a table of their own, one row each.
     """
-    if batch_names is None:
-        batch_names = [r["batch_id"] for r in maps.select("batch_id").distinct().collect()]
-    names = sorted(batch_names)
-    if not names:
-        return maps.select(
-            "cost_center",
-            F.col("batch_id").alias("valid_from"),
-            F.col("batch_id").alias("valid_to"),
-            "unit",
-            F.lit(True).alias("current"),
-        ).limit(0)
-    # Batch positions in name order as a literal map: one entry per workbook.
-    position = F.create_map(*[x for i, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(i))])
-    x = maps.withColumn("batch_pos", F.element_at(position, F.col("batch_id")))
+    x = maps.join(numbered_batches(maps), "batch_id")
     w = Window.partitionBy("cost_center").orderBy("batch_pos")
     prev_pos = F.lag("batch_pos").over(w)
     prev_unit = F.lag("unit").over(w)
@@ -45,7 +34,7 @@ def cost_center_map_history(maps: DataFrame, batch_names: list[str] | None = Non
         F.max("batch_id").alias("valid_to"),
         F.first("unit").alias("unit"),
     )
-    newest = names[-1]
+    newest = maps.agg(F.max("batch_id")).first()[0]
     return hist.select(
         "cost_center", "valid_from", "valid_to", "unit", (F.col("valid_to") == F.lit(newest)).alias("current")
     )

@@ -6,7 +6,6 @@ All reports count a landed ``(batch_id, row_no)`` once; callers pass de-duplicat
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -22,8 +21,10 @@ from ledgerloom.functions.calendar import (
 from ledgerloom.functions.money import net_from_vat, sum_or_zero, tax_code
 from ledgerloom.functions.text import code_text, strip_code
 from ledgerloom.operators.feeds import LEASE, PASS_ON
-from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.operators.joins import bounded_broadcast, row_bound
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
+from ledgerloom.session import cut_lineage
+from ledgerloom.sources.batches import numbered_batches
 
 LEASE_CONTENT = ["invoice_no", "vehicle", "charge_code", "period", "amount", "vat", "vat_code", "customer_no"]
 
@@ -43,37 +44,19 @@ def landed_row_repeats(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
 
-def batch_positions(lines: DataFrame) -> tuple[F.Column, Callable[[F.Column], F.Column]]:
-    """Position of each batch in name order, as a Column over ``batch_id``, and a function that
-    turns a position Column back into the batch name.
-
-    The batch names (one per workbook) are the only values gathered on the driver.  Working on
-    integer positions lets ``min`` run as a hash aggregate; on strings Spark sorts instead.
-    """
-    names = sorted(r["batch_id"] for r in lines.select("batch_id").distinct().collect())
-    position = F.create_map(*[x for i, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(i))])
-    name_array = F.array(*[F.lit(n) for n in names])
-
-    def name_of(pos: F.Column) -> F.Column:
-        return F.element_at(name_array, pos.cast("int"))
-
-    return F.element_at(position, F.col("batch_id")), name_of
-
-
 def resent_invoice_lines(lines: DataFrame) -> DataFrame:
     """Lease lines whose content already came in an earlier workbook.
 
-    The content is one struct column: struct equality treats null fields as equal, so the
-    earliest batch per content (an aggregate, combined map-side, so a very common content costs
-    no more than a rare one) joins back on a plain key and reuses the aggregate's partitioning.
+    The content is one struct column: struct equality treats null fields as equal.  Only contents
+    seen in two or more workbooks are kept, stored, and joined back: as a broadcast while they are
+    few, and beyond that in a shuffled join whose very common contents Spark splits.
     """
-    pos, name_of = batch_positions(lines)
-    keyed = lines.withColumn("_content", F.struct(*LEASE_CONTENT)).withColumn("_pos", pos)
-    first = keyed.groupBy("_content").agg(F.min("_pos").alias("_first_pos"))
-    j = keyed.join(first, "_content")
-    return j.where(F.col("_first_pos") < F.col("_pos")).select(
-        "batch_id", "row_no", "invoice_no", name_of(F.col("_first_pos")).alias("first_batch"), "amount"
-    )
+    keyed = lines.join(numbered_batches(lines), "batch_id").withColumn("_content", F.struct(*LEASE_CONTENT))
+    spans = keyed.groupBy("_content").agg(F.min("batch_pos").alias("_first"), F.max("batch_pos").alias("_last"))
+    repeated = cut_lineage(spans.where("_first < _last").select("_content", "_first"))
+    later = keyed.join(bounded_broadcast(repeated, row_bound(repeated)), "_content").where("_first < batch_pos")
+    names = numbered_batches(lines).select(F.col("batch_id").alias("first_batch"), F.col("batch_pos").alias("_first"))
+    return later.join(names, "_first").select("batch_id", "row_no", "invoice_no", "first_batch", "amount")
 
 
 def invoice_batch_spread(lease_lines: DataFrame, pass_on_lines: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from ledgerloom.operators.checks import (
 from ledgerloom.operators.feeds import LEASE, PASS_ON
 from ledgerloom.operators.joins import row_bound
 from ledgerloom.operators.lookups import cost_center_map as build_cost_center_map
-from ledgerloom.operators.map_history import cost_center_map_history as build_history
+from ledgerloom.operators.map_history import cost_center_map_history as build_history, merge_map_into_history
 from ledgerloom.plans.context import PostingContext
-from ledgerloom.session import output_path, source_state_path
-from ledgerloom.sinks.tables import store_and_read
+from ledgerloom.session import cut_lineage, output_path, source_state_path
+from ledgerloom.sinks.tables import read_or_empty, store_and_read
 from ledgerloom.sources.tables import LandedTables, distinct_lines, read_table
 
 
@@ -160,37 +160,29 @@ def unmapped_cost_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cost_center_map_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dated history of every cost centre's unit, kept as stored snapshots.
 
-    The first run builds the history of all workbooks in one job.  Later runs merge each newer
-    workbook's map into the latest stored snapshot, closing rows whose unit changed, and store
-    the result as a new snapshot named by its newest workbook.  Snapshots are small (one row per
-    cost centre and unit period) and are never rewritten in place.
+    The first run builds the history of all workbooks in one job.  A newer workbook's map is then
+    merged into the latest snapshot, closing rows whose unit changed.  A workbook that sorts before
+    one already merged can change any row, so the history is built anew.  Snapshots are small (one
+    row per cost centre and unit period) and are never rewritten in place.
     """
-    from ledgerloom.operators.map_history import merge_map_into_history
-    from ledgerloom.plans.incremental import _exists
-
     out = source_state_path(spark, "cost_center_map_history", tables_dir, output_dir)
     maps = build_cost_center_map(_tables(spark, tables_dir).cost_center_source)
-    batches = sorted(r["batch_id"] for r in maps.select("batch_id").distinct().collect())
-    if not batches:
-        return build_history(maps)
-    listing = f"{out}/snapshots.parquet"
-    done = (
-        [r["batch_id"] for r in spark.read.parquet(listing).collect()] if _exists(spark, listing) else []
-    )
-    previous = max(done) if done else None
-    if previous is None:
-        history = build_history(maps, batches)
-    else:
-        history = spark.read.parquet(f"{out}/snapshot={previous}")
-        for b in [b for b in batches if b > previous]:
-            history = merge_map_into_history(history, maps.where(F.col("batch_id") == b), b, previous)
-            previous = b
-    newest = batches[-1]
-    if newest not in done:
-        history.write.mode("overwrite").parquet(f"{out}/snapshot={newest}")
-        spark.createDataFrame([(newest,)], "batch_id string").write.mode("append").parquet(listing)
+    merged = read_or_empty(spark, f"{out}/merged", "snapshot int, batch_id string")
+    latest, newest = merged.agg(F.coalesce(F.max("snapshot"), F.lit(0)), F.max("batch_id")).first()
+    batches = cut_lineage(maps.select("batch_id").distinct().join(merged.select("batch_id"), "batch_id", "left_anti"))
+    arrived, oldest = batches.agg(F.count("*"), F.min("batch_id")).first()
+    if arrived or not latest:
+        if arrived == 1 and newest is not None and oldest > newest:
+            stored = spark.read.parquet(f"{out}/snapshot={latest}")
+            history = merge_map_into_history(stored, maps.where(F.col("batch_id") == oldest), oldest, newest)
+        else:
+            history = build_history(maps)
+        latest += 1
+        history.write.mode("overwrite").parquet(f"{out}/snapshot={latest}")
+        names = batches.select(F.lit(latest).alias("snapshot"), "batch_id")
+        names.coalesce(1).write.mode("append").parquet(f"{out}/merged")
     cols = ["cost_center", "valid_from", "valid_to", "unit", "current"]
-    return spark.read.parquet(f"{out}/snapshot={newest}").select(*cols)
+    return spark.read.parquet(f"{out}/snapshot={latest}").select(*cols)
 
 
 def line_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

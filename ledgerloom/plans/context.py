@@ -9,7 +9,7 @@ year of workbooks is one Spark job rather than twelve.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.calendar import batch_posting_date
 from ledgerloom.operators.checks import mapping_check, rejected_lines
 from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_BY_VEHICLE_FEED, PASS_ON_FEED, FeedSpec
+from ledgerloom.operators.joins import bounded_broadcast, row_bound
 from ledgerloom.operators.lookups import attach_units, cost_center_map
 from ledgerloom.operators.postings import numbered_groups, posting_lines
 from ledgerloom.operators.totals import account_groups
@@ -76,6 +77,22 @@ class PostingContext:
     def every(cls, spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> "PostingContext":
         return cls(LandedTables.load(spark, tables_dir), None, None, rules)
 
+    def without_batches(self, failed: DataFrame) -> "PostingContext":
+        """The same context less the batches and feeds in ``failed``, a stored table.  Its rows are
+        counted, so the filter is a broadcast and lines needn't be shuffled by batch."""
+        bound = row_bound(failed)
+
+        def less(lines: DataFrame, feed: str) -> DataFrame:
+            names = failed.where(F.col("feed") == feed).select("batch_id").distinct()
+            return lines.join(bounded_broadcast(names, bound, self.rules), "batch_id", "left_anti")
+
+        kept = replace(
+            self.tables,
+            lease_lines=less(self.tables.lease_lines, LEASE),
+            pass_on_lines=less(self.tables.pass_on_lines, PASS_ON),
+        )
+        return replace(self, tables=kept, _cache={})
+
     # -- dates ------------------------------------------------------------------------------
     @property
     def date_col(self) -> Column:
@@ -162,20 +179,18 @@ class PostingContext:
             self.rules,
         )
 
-    def rejected(self) -> DataFrame:
-        return rejected_lines(
-            LEASE,
-            self.lines_with_units(LEASE, REJECT_INPUTS),
-            self.accounts(LEASE),
-            self.accounts_bound(LEASE),
-            self.rules,
-        ).unionByName(
+    def rejected(self, by_vehicle: bool = False) -> DataFrame:
+        """Lines of both feeds that reach no posting; ``by_vehicle`` for pass-on postings split so."""
+        found = [
             rejected_lines(
-                PASS_ON,
-                self.lines_with_units(PASS_ON, REJECT_INPUTS),
-                self.accounts(PASS_ON),
-                self.accounts_bound(PASS_ON),
+                feed,
+                self.lines_with_units(feed, REJECT_INPUTS + (["vehicle"] if split else [])),
+                self.accounts(feed),
+                self.accounts_bound(feed),
                 self.rules,
+                split,
             )
-        )
+            for feed, split in ((LEASE, False), (PASS_ON, by_vehicle))
+        ]
+        return found[0].unionByName(found[1])
 

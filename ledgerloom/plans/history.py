@@ -9,38 +9,35 @@ aggregation and one window pass instead of running one after another.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ledger
 from ledgerloom.operators.feeds import LEASE, PASS_ON
-from ledgerloom.operators.joins import bounded_broadcast, row_bound
 from ledgerloom.operators.reports import rounding_alerts
 from ledgerloom.plans.context import PostingContext
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
-from ledgerloom.session import output_path
-from ledgerloom.sinks.tables import store_and_read, write_postings
+from ledgerloom.session import cut_lineage, output_path
+from ledgerloom.sinks.tables import store, store_and_read, write_postings
 
 
-def postings_of_every_batch(ctx: PostingContext, failed: DataFrame | None = None) -> DataFrame:
-    """Postings of every batch and feed of ``ctx`` except the (batch, feed) pairs in ``failed``.
+def failed_feeds(ctx: PostingContext) -> DataFrame:
+    """The batches and feeds that may not be posted because a code has no mapping, stored."""
+    return cut_lineage(ctx.missing_codes().select("batch_id", "feed").distinct())
 
-    ``failed`` should be a stored table: its row count is then a cheap, proven bound for the
-    broadcast of the anti join.
-    """
-    if failed is None:
-        failed = ctx.missing_codes().select("batch_id", "feed").distinct()
-        bound = None
-    else:
-        bound = row_bound(failed)
-    out = None
-    for feed in (LEASE, PASS_ON):
-        skip = bounded_broadcast(
-            failed.where(F.col("feed") == feed).select("batch_id").distinct(), bound, ctx.rules
-        )
-        p = ctx.postings(feed).join(skip, "batch_id", "left_anti")
-        out = p if out is None else out.unionByName(p)
-    return out
+
+def postings_of_every_batch(
+    ctx: PostingContext,
+    failed: DataFrame | None = None,
+    feeds: tuple[str, ...] = (LEASE, PASS_ON),
+    by_vehicle: bool = False,
+) -> DataFrame:
+    """Postings of every batch of ``feeds`` except the (batch, feed) pairs in ``failed``, a stored
+    table.  Their lines are left out before anything is summed."""
+    ctx = ctx.without_batches(failed_feeds(ctx) if failed is None else failed)
+    return reduce(DataFrame.unionByName, [ctx.postings(feed, by_vehicle and feed == PASS_ON) for feed in feeds])
 
 
 def history_postings(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
@@ -67,6 +64,27 @@ def posting_history(
     return write_postings(postings, f"{out}/postings", ("batch_id", "feed"), cluster=False)
 
 
+def posting_history_by_vehicle(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: PostingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Post every batch's pass-on lines split by vehicle, for fleet costs per registration number.
+
+    Stores the failed batches with their missing codes, the rejected lines of the posted batches
+    (those without a vehicle included) and the postings by batch.
+    """
+    out = output_path(spark, "posting_history_by_vehicle", output_dir)
+    ctx = PostingContext.every(spark, tables_dir, rules)
+    missing = store_and_read(ctx.missing_codes().where(F.col("feed") == PASS_ON), f"{out}/failed_batches")
+    failed = missing.select("batch_id", "feed").distinct()
+    rejected = ctx.without_batches(failed).rejected(by_vehicle=True)
+    store(rejected.where(F.col("feed") == PASS_ON), f"{out}/rejected_lines")
+    postings = postings_of_every_batch(ctx, failed, (PASS_ON,), by_vehicle=True)
+    return write_postings(postings, f"{out}/postings", ("batch_id", "feed"), cluster=False)
+
+
 def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounding alerts of every posted workbook of the year."""
     return rounding_alerts(history_postings(spark, tables_dir))

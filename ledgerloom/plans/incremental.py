@@ -1,99 +1,110 @@
 """Posting workbooks as they arrive, resumable after a stop.
 
 State lives in one folder: ``postings`` (split by batch and feed), ``failed_batches`` (the
-missing codes of feeds that could not be posted) and ``posted`` (the record of batches already
-handled).  A run posts only batches absent from the record, replaces their output folders
-whole (dynamic partition overwrite) and records them only after their postings are stored.  A
-run stopped at any point therefore leaves either nothing or a complete folder for a batch that
-is not yet recorded, and the next run rewrites that folder whole: no gaps, no doubles, no
-half-written batch.
+missing codes of feeds that could not be posted) and ``posted`` (the record of batches and feeds
+posted).  A run posts only what the record lacks, replaces those output folders whole (dynamic
+partition overwrite) and records them only after their postings are stored.  A run stopped at any
+point therefore leaves either nothing or a complete folder for a feed that is not yet recorded, and
+the next run rewrites that folder whole: no gaps, no doubles, no half-written batch.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.feeds import LEASE, PASS_ON
+from ledgerloom.operators.joins import bounded_broadcast, row_bound
 from ledgerloom.plans.context import PostingContext
 from ledgerloom.plans.history import postings_of_every_batch
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.schemas import POSTINGS
-from ledgerloom.session import source_state_path
+from ledgerloom.session import cut_lineage, source_state_path
+from ledgerloom.sinks.tables import read_or_empty
 from ledgerloom.sources.tables import LandedTables
 
-RECORD = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("posted_at", T.TimestampType())])
+RECORD = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("posted_at", T.TimestampType()),
+    ]
+)
 FAILED = T.StructType(
     [T.StructField("batch_id", T.StringType()), T.StructField("feed", T.StringType()), T.StructField("code", T.StringType())]
 )
 HISTORY = T.StructType([T.StructField("batch_id", T.StringType())] + POSTINGS.fields)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def state_folder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
+    """State folder of one source: each source folder keeps its own record."""
+    return source_state_path(spark, "incremental_posting", tables_dir, output_dir)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return spark.createDataFrame([], schema)
+def _arrived(tables: LandedTables, with_sizes: bool) -> DataFrame:
+    """Batches and feeds that have lines, and how many distinct rows posting them reads."""
 
+    def rows(table: DataFrame, name: str) -> DataFrame:
+        counted = F.count_distinct("row_no") if with_sizes else F.lit(0).cast("long")
+        return table.groupBy("batch_id").agg(F.count("*").alias("_n"), counted.alias(name)).drop("_n")
 
-def state_folder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
-    """State folder of one source: each source folder keeps its own record."""
-    return source_state_path(spark, "incremental_posting", tables_dir, output_dir)
+    sheets = rows(tables.cost_center_source, "sheet_rows")
+    feeds = [
+        rows(lines, "line_rows").select("batch_id", F.lit(feed).alias("feed"), "line_rows")
+        for feed, lines in ((LEASE, tables.lease_lines), (PASS_ON, tables.pass_on_lines))
+    ]
+    size = F.col("line_rows") + F.coalesce("sheet_rows", F.lit(0))
+    return feeds[0].unionByName(feeds[1]).join(sheets, "batch_id", "left").select("batch_id", "feed", size.alias("rows"))
 
 
 def post_new_batches(
-    spark: SparkSession,
-    tables: LandedTables,
-    state: str,
-    rules: PostingRules = DEFAULT_RULES,
-) -> list[str]:
-    """Post the batches of ``tables`` that the record does not hold; returns their names.
+    tables: LandedTables, state: str, rules: PostingRules = DEFAULT_RULES, post_grown: bool = False
+) -> None:
+    """Post the batches and feeds of ``tables`` that the record does not hold.
 
-    The list of batch names (one per workbook) is the only thing gathered on the driver.
+    A feed with missing codes is listed and stays open, so it is posted once the mapping is mended.
+    With ``post_grown``, a posted feed whose batch has since gained rows is posted again, whole.
     """
-    record = _read_or_empty(spark, f"{state}/posted", RECORD)
-    arrived = (
-        tables.lease_lines.select("batch_id")
-        .unionByName(tables.pass_on_lines.select("batch_id"))
-        .distinct()
-        .join(record.select("batch_id"), "batch_id", "left_anti")
-    )
-    new = sorted(r["batch_id"] for r in arrived.collect())
-    if not new:
-        return []
-    chosen = LandedTables(
-        lease_lines=tables.lease_lines.where(F.col("batch_id").isin(new)),
-        pass_on_lines=tables.pass_on_lines.where(F.col("batch_id").isin(new)),
-        cost_center_source=tables.cost_center_source.where(F.col("batch_id").isin(new)),
-        lease_accounts=tables.lease_accounts,
-        pass_on_accounts=tables.pass_on_accounts,
-        data_files=tables.data_files,
+    spark = tables.lease_lines.sparkSession
+    record = read_or_empty(spark, f"{state}/posted", RECORD).select("batch_id", "feed", "rows").distinct()
+    new = cut_lineage(_arrived(tables, post_grown).join(record, ["batch_id", "feed", "rows"], "left_anti"))
+    bound = row_bound(new)
+    pairs = bounded_broadcast(new.select("batch_id", "feed"), bound, rules)
+
+    def chosen(rows: DataFrame, feed: str | None = None) -> DataFrame:
+        names = pairs if feed is None else pairs.where(F.col("feed") == feed)
+        return rows.join(bounded_broadcast(names.select("batch_id").distinct(), bound, rules), "batch_id", "left_semi")
+
+    arrived = replace(
+        tables,
+        lease_lines=chosen(tables.lease_lines, LEASE),
+        pass_on_lines=chosen(tables.pass_on_lines, PASS_ON),
+        cost_center_source=chosen(tables.cost_center_source),
     )
-    ctx = PostingContext(chosen, None, None, rules)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    ctx.missing_codes().select("batch_id", "feed", "code").write.mode("overwrite").options(**dynamic).partitionBy(
-        "batch_id"
-    ).parquet(f"{state}/failed_batches")
-    failed = spark.read.schema(FAILED).parquet(f"{state}/failed_batches").where(F.col("batch_id").isin(new))
-    postings = postings_of_every_batch(ctx, failed.select("batch_id", "feed").distinct())
-    postings.sortWithinPartitions("batch_id", "feed", "invoice_no", "line_no").write.mode("overwrite").options(
-        **dynamic
+    ctx = PostingContext(arrived, None, None, rules)
+    # Feeds that failed before are still open, so this run's list is complete and replaces the old one.
+    missing = cut_lineage(ctx.missing_codes().select(*FAILED.fieldNames()))
+    missing.write.mode("overwrite").parquet(f"{state}/failed_batches")
+    if not bound:
+        return
+    failed = missing.select("batch_id", "feed").distinct()
+    postings = postings_of_every_batch(ctx, failed).hint("rebalance", "batch_id", "feed")
+    postings.sortWithinPartitions("batch_id", "feed", "invoice_no", "line_no").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id", "feed").parquet(f"{state}/postings")
-    done = spark.createDataFrame([(b,) for b in new], "batch_id string").withColumn(
-        "posted_at", F.current_timestamp()
-    )
-    done.write.mode("append").parquet(f"{state}/posted")
-    return new
+    done = new.join(failed, ["batch_id", "feed"], "left_anti").withColumn("posted_at", F.current_timestamp())
+    done.select(*RECORD.fieldNames()).coalesce(1).write.mode("append").parquet(f"{state}/posted")
 
 
 def stored_postings(spark: SparkSession, state: str) -> DataFrame:
-    return _read_or_empty(spark, f"{state}/postings", HISTORY)
+    """All postings but those of feeds that fail by now, as when late rows bring an unmapped code."""
+    failed = read_or_empty(spark, f"{state}/failed_batches", FAILED).select("batch_id", "feed").distinct()
+    postings = read_or_empty(spark, f"{state}/postings", HISTORY)
+    return postings.join(bounded_broadcast(failed, row_bound(failed)), ["batch_id", "feed"], "left_anti")
 
 
 def incremental_posting(
@@ -104,5 +115,5 @@ def incremental_posting(
 ) -> DataFrame:
     """Post every batch not yet posted and return all stored postings (equal to the history)."""
     state = state_folder(spark, tables_dir, output_dir)
-    post_new_batches(spark, LandedTables.load(spark, tables_dir), state, rules)
+    post_new_batches(LandedTables.load(spark, tables_dir), state, rules)
     return stored_postings(spark, state)

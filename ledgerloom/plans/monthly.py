@@ -160,7 +160,7 @@ def _post_feeds(
         postings = p if postings is None else postings.unionByName(p)
     stored = write_postings(postings, f"{out}/postings")
     store(alerts_of(stored, rules=rules), f"{out}/rounding_alerts")
-    rejected = ctx.rejected().where(F.col("feed").isin(feeds))
+    rejected = ctx.rejected(by_vehicle).where(F.col("feed").isin(feeds))
     store(rejected, f"{out}/rejected_lines")
     return stored
 
@@ -208,7 +208,7 @@ def posting_run(
     output_dir: str | None = None,
     rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The monthly run: store the map, check both feeds, then post both feeds of the latest batch
+    """The monthly run: check both feeds, store the map, then post both feeds of the latest batch
     and store postings, rounding alerts and rejected lines.  Fails, writing no postings, when any
     code of either feed is unmapped."""
     return _post_feeds(spark, tables_dir, "posting_run", [LEASE, PASS_ON], False, posting_date, output_dir, rules)
@@ -229,7 +229,9 @@ def _both(ctx: PostingContext) -> DataFrame:
 
 
 def invoice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile(_both(PostingContext.latest(spark, tables_dir)))
+    ctx = PostingContext.latest(spark, tables_dir)
+    groups = [ctx.groups(feed).select(F.lit(feed).alias("feed"), "invoice_no", "amount") for feed in (LEASE, PASS_ON)]
+    return reconcile(_both(ctx), groups[0].unionByName(groups[1]))
 
 
 def invoice_heads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(target).toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system Spark reaches."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def source_state_path(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None = None) -> str:
     """State folder of a job that remembers what it has processed, one per source folder, so
     that two sources never share a record."""

@@ -6,9 +6,12 @@ Modification time, size and extension play no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import bounded_broadcast, row_bound
+from ledgerloom.session import cut_lineage
+
 LOCK_PREFIX = "~$"
 
 
@@ -40,3 +43,11 @@ def latest_batch_name(data_files: DataFrame, name_col: str = "file_name") -> str
 
 def select_batch(df: DataFrame, batch_id: str, batch_col: str = "batch_id") -> DataFrame:
     return df.where(F.col(batch_col) == F.lit(batch_id))
+
+
+def numbered_batches(rows: DataFrame) -> DataFrame:
+    """``batch_id`` and its place ``batch_pos`` in name order: one row per workbook, stored and, while
+    their number is within bounds, broadcast to joins."""
+    names = cut_lineage(rows.select("batch_id").distinct())
+    places = names.withColumn("batch_pos", F.row_number().over(Window.orderBy("batch_id")))
+    return bounded_broadcast(places, row_bound(names))

@@ -8,9 +8,8 @@ arrive in name order), or when the caller declares the input drained.  Staging i
 and may hold copies after a replayed micro-batch; posting counts a ``(batch_id, row_no)`` once,
 so replays are harmless.
 
-``streaming_unmapped_codes`` is a stateful streaming aggregation: sheet rows are de-duplicated
-within a watermark on the batch month, matched against the (static) mappings, and summed per
-feed and code.
+``streaming_unmapped_codes`` matches streamed lines against the (static) mappings, keeps those
+without one, and sums them per feed and code.
 """
 
 from __future__ import annotations
@@ -60,19 +59,10 @@ def _staged(spark: SparkSession, state: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{state}/staging/{name}").select(*schema.fieldNames())
 
 
-def complete_batches(spark: SparkSession, state: str, drained: bool) -> list[str]:
-    """Staged batches that may be posted: all of them once the input is drained, otherwise those
-    followed by a later batch in every streamed table."""
-    latest = None
-    names = None
-    for name in STREAMED:
-        batches = {r[0] for r in _staged(spark, state, name).select("batch_id").distinct().collect()}
-        names = batches if names is None else names | batches
-        top = max(batches) if batches else None
-        latest = top if latest is None or (top is not None and top < latest) else latest
-    if drained:
-        return sorted(names)
-    return sorted(b for b in names if latest is not None and b < latest)
+def complete_before(spark: SparkSession, state: str) -> str | None:
+    """The batch before which all staged ones are complete: a later one has arrived in every table."""
+    newest = [_staged(spark, state, name).agg(F.max("batch_id")).first()[0] for name in STREAMED]
+    return None if None in newest else min(newest)
 
 
 def streaming_postings(
@@ -82,78 +72,63 @@ def streaming_postings(
     drained: bool = True,
     rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Land the streamed sheets, post each newly complete batch once, return all postings."""
+    """Land the streamed sheets, post each newly complete batch and return all postings.
+
+    ``drained`` says that everything sent so far has arrived, so the newest batch counts as
+    complete too.  A posted batch that gains rows later is posted again and replaced whole.
+    """
     state = source_state_path(spark, "streaming_postings", tables_dir, output_dir)
     land_streams(spark, tables_dir, state)
-    ready = complete_batches(spark, state, drained)
+    ready = F.lit(True) if drained else F.col("batch_id") < F.lit(complete_before(spark, state))
     staged = LandedTables(
-        lease_lines=_staged(spark, state, "lease_lines").where(F.col("batch_id").isin(ready)),
-        pass_on_lines=_staged(spark, state, "pass_on_lines").where(F.col("batch_id").isin(ready)),
-        cost_center_source=_staged(spark, state, "cost_center_source").where(F.col("batch_id").isin(ready)),
+        *(_staged(spark, state, name).where(ready) for name in STREAMED),
         lease_accounts=read_table(spark, tables_dir, "lease_accounts"),
         pass_on_accounts=read_table(spark, tables_dir, "pass_on_accounts"),
     )
-    post_new_batches(spark, staged, state, rules)
+    post_new_batches(staged, state, rules, post_grown=True)
     return stored_postings(spark, state)
 
 
-def unmapped_code_stream(
-    spark: SparkSession,
-    tables_dir: str,
-    dedup_delay: str = "93 days",
-    rules: PostingRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Streaming DataFrame of unmapped codes per feed with first batch, lines and kroner.
-
-    Repeated sheet rows are dropped within ``dedup_delay`` of their batch month (the event time);
-    older de-duplication state is released, so state stays bounded by the recent workbooks.
-    """
-    lease_keys = read_table(spark, tables_dir, "lease_accounts").select(
-        strip_code("charge_code").alias("_key")
-    ).distinct()
-    pass_on_keys = read_table(spark, tables_dir, "pass_on_accounts").select(
-        code_text("charge_code").alias("_key")
-    ).distinct()
-
-    def watch(name: str, feed: str, code, keys: DataFrame) -> DataFrame:
-        s = stream_table(spark, tables_dir, name)
-        s = (
-            s.withColumn("_event", F.to_timestamp(F.substring("batch_id", 1, 7), "yyyy-MM"))
-            .withWatermark("_event", dedup_delay)
-            .dropDuplicatesWithinWatermark(["batch_id", "row_no"])
-            .select(F.lit(feed).alias("feed"), code.alias("code"), "batch_id", "amount")
-        )
+def land_unmapped_lines(spark: SparkSession, tables_dir: str, state: str, rules: PostingRules = DEFAULT_RULES) -> None:
+    """Run both line streams over what has arrived and stage the lines whose code has no mapping."""
+    mappings = {
+        "lease_lines": (LEASE, strip_code("charge_code"), "lease_accounts"),
+        "pass_on_lines": (PASS_ON, code_text("charge_code"), "pass_on_accounts"),
+    }
+    running = []
+    for name, (feed, code, accounts) in mappings.items():
+        keys = read_table(spark, tables_dir, accounts).select(code.alias("_key")).distinct()
         keys = bounded_broadcast(keys, keys.count(), rules)
-        return s.join(keys, s["code"].eqNullSafe(keys["_key"]), "left_anti")
-
-    both = watch("lease_lines", LEASE, strip_code("charge_code"), lease_keys).unionByName(
-        watch("pass_on_lines", PASS_ON, code_text("charge_code"), pass_on_keys)
-    )
-    return both.groupBy("feed", "code").agg(
-        F.min("batch_id").alias("first_batch"),
-        F.count(F.lit(1)).alias("lines"),
-        sum_or_zero("amount").alias("amount"),
-    )
+        lines = stream_table(spark, tables_dir, name).select(
+            F.lit(feed).alias("feed"), code.alias("code"), "batch_id", "row_no", "amount"
+        )
+        unmapped = lines.join(keys, lines["code"].eqNullSafe(keys["_key"]), "left_anti")
+        running.append(
+            unmapped.writeStream.format("parquet")
+            .option("path", f"{state}/unmapped/{name}")
+            .option("checkpointLocation", f"{state}/checkpoints/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+    for query in running:
+        query.awaitTermination()
 
 
 def streaming_unmapped_codes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the unmapped-code watch over what has arrived and return its stored result.
+    """Each code missing from the mapping with its first workbook, lines and kroner, over all that
+    has arrived, in whatever order.
 
-    The aggregate runs in complete mode; every micro-batch replaces the stored result, so a
-    replayed micro-batch after a restart rewrites the same table.
+    The streams keep only unmapped lines, a small part, and no state.  A sheet row counts once
+    however often it was landed or a stopped run repeated it.
     """
-    base = source_state_path(spark, "streaming_unmapped_codes", tables_dir, output_dir)
-
-    def publish(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{base}/result")
-
-    q = (
-        unmapped_code_stream(spark, tables_dir)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    state = source_state_path(spark, "streaming_unmapped_codes", tables_dir, output_dir)
+    land_unmapped_lines(spark, tables_dir, state)
+    schema = "feed string, code string, batch_id string, row_no long, amount decimal(18,2)"
+    parts = [spark.read.schema(schema).parquet(f"{state}/unmapped/{name}") for name in ("lease_lines", "pass_on_lines")]
+    return (
+        parts[0]
+        .unionByName(parts[1])
+        .distinct()
+        .groupBy("feed", "code")
+        .agg(F.min("batch_id").alias("first_batch"), F.count("*").alias("lines"), sum_or_zero("amount").alias("amount"))
     )
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/result").select("feed", "code", "first_batch", "lines", "amount")

@@ -39,7 +39,7 @@ def test_leaves_fill_their_budget_over_whole_and_partial_epochs(spark):
 def test_roles_are_recovered_where_marks_are_missing(spark):
     # Made-up chats: questions and requests from the user, longer answers from the assistant.
     def turns(k, marked):
-        asked, told = f"What is item {k}?" if k % 2 else f"Describe item {k}", f"Item {k} is described here.\nIt has several parts that are listed below."
+        asked, told = f"What is item {k}?" if k % 2 else f"Describe item {k}\nand be brief", f"Item {k} is described here.\nIt has several parts that are listed below."
         return [("user", ("User: " if marked else "") + asked), ("assistant", "Assistant: " + told)] * 3
 
     known = spark.createDataFrame([(k, turns(k, k % 4 != 0)) for k in range(40)], "id int, turns array<struct<role:string,text:string>>")

@@ -62,3 +62,20 @@ def test_stored_history_is_merged_month_by_month(spark, small_dir):
     source.where(F.col("batch_id") > batches[5]).write.mode("append").parquet(f"{root}/in/cost_center_source.parquet")
     merged = audits.cost_center_map_history(spark, f"{root}/in", f"{root}/out")
     same_rows(rows_of(merged), rows_of(cost_center_map_history(cost_center_map(source))))
+
+
+def test_a_late_workbook_rebuilds_the_history(spark, small_dir):
+    import tempfile
+
+    from ledgerloom.plans import audits
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = read_table(spark, small_dir, "cost_center_source")
+    for name in ("lease_accounts", "pass_on_accounts", "lease_lines", "pass_on_lines", "data_files"):
+        read_table(spark, small_dir, name).limit(0).write.parquet(f"{root}/in/{name}.parquet")
+    late = F.col("batch_id").startswith("2024-05")
+    source.where(~late).write.parquet(f"{root}/in/cost_center_source.parquet")
+    audits.cost_center_map_history(spark, f"{root}/in", f"{root}/out").collect()
+    source.where(late).write.mode("append").parquet(f"{root}/in/cost_center_source.parquet")
+    merged = audits.cost_center_map_history(spark, f"{root}/in", f"{root}/out")
+    same_rows(rows_of(merged), rows_of(cost_center_map_history(cost_center_map(source))))

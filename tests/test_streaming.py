@@ -56,3 +56,26 @@ def test_batches_are_posted_once_complete_across_arrivals(spark, small_dir):
     arrive(batches[3:])
     final = streaming.streaming_postings(spark, landing, out, drained=True)
     assert_matches_sql(final, duck_for(small_dir), POSTING_HISTORY_SQL)
+
+
+def test_rows_that_arrive_late_are_posted_and_watched(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out = f"{root}/landing", f"{root}/out"
+    for name in ("lease_accounts", "pass_on_accounts"):
+        read_table(spark, small_dir, name).write.parquet(f"{landing}/{name}.parquet")
+    # The later half of the year comes first, and half of every workbook's rows come at the end.
+    for part in (F.col("batch_id") >= "2024-07", F.col("batch_id") < "2024-07"):
+        for half in (0, 1):
+            for name in ("lease_lines", "pass_on_lines", "cost_center_source"):
+                rows = read_table(spark, small_dir, name).where(part & (F.col("row_no") % 2 == half))
+                rows.write.mode("append").parquet(f"{landing}/{name}.parquet")
+            if half == 0:
+                streaming.streaming_postings(spark, landing, out)
+                streaming.streaming_unmapped_codes(spark, landing, out)
+    con = duck_for(small_dir)
+    assert_matches_sql(streaming.streaming_postings(spark, landing, out), con, POSTING_HISTORY_SQL)
+    assert_matches_sql(streaming.streaming_unmapped_codes(spark, landing, out), con, STREAMING_UNMAPPED_CODES_SQL)
