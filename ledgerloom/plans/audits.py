@@ -113,6 +113,11 @@ def mixed_customer_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.mixed_customer_invoices(_lease(t, *cols), _pass_on(t, *cols))
 
 
+def strict_posting_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that strict posting refuses, in each workbook and feed."""
+    return PostingContext.every(spark, tables_dir).strict_problems()
+
+
 # -- mappings and codes ---------------------------------------------------------------------------
 def mapping_fanout_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)

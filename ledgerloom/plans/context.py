@@ -21,6 +21,7 @@ from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_BY_VE
 from ledgerloom.operators.joins import bounded_broadcast, row_bound
 from ledgerloom.operators.lookups import attach_units, cost_center_map
 from ledgerloom.operators.postings import numbered_groups, posting_lines
+from ledgerloom.operators.strict import strict_problems
 from ledgerloom.operators.totals import account_groups
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.sources.batches import latest_batch_name
@@ -179,6 +180,17 @@ class PostingContext:
             self.rules,
         )
 
+    def strict_problems(self, by_vehicle: bool = False) -> DataFrame:
+        """What strict posting refuses, in every batch of this context."""
+        needed = ["invoice_no", "customer_no", "charge_code", "amount"]
+        return strict_problems(
+            self.lines(LEASE, needed),
+            self.lines(PASS_ON, needed),
+            self.rejected(by_vehicle),
+            self.accounts(LEASE),
+            self.accounts(PASS_ON),
+        )
+
     def rejected(self, by_vehicle: bool = False) -> DataFrame:
         """Lines of both feeds that reach no posting; ``by_vehicle`` for pass-on postings split so."""
         found = [

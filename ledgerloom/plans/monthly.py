@@ -28,6 +28,7 @@ from ledgerloom.operators.reports import (
     invoice_reconciliation as reconcile,
     rounding_alerts as alerts_of,
 )
+from ledgerloom.operators.strict import require_no_problems
 from ledgerloom.operators.totals import (
     lease_account_totals as lease_account_sums,
     lease_charge_totals as lease_charge_sums,
@@ -145,6 +146,7 @@ def _post_feeds(
     posting_date: Date,
     output_dir: str | None,
     rules: PostingRules,
+    strict: bool = False,
 ) -> DataFrame:
     """Check the feeds' codes before any write (a missing code stops the run, naming every
     missing code), then store the cost-centre map, the postings by feed and invoice, the
@@ -152,6 +154,8 @@ def _post_feeds(
     out = output_path(spark, job, output_dir)
     ctx = PostingContext.latest(spark, tables_dir, posting_date, rules)
     require_mapped(ctx.missing_codes().where(F.col("feed").isin(feeds)).drop("batch_id"))
+    if strict:
+        require_no_problems(ctx.strict_problems(by_vehicle).where(F.col("feed").isin(feeds)))
     # The sheet's row count, taken with the mapping counts, stays a valid bound of the map.
     ctx.stored_map = store_and_read(build_cost_center_map(ctx.tables.cost_center_source), f"{out}/cost_center_map")
     postings = None
@@ -171,10 +175,11 @@ def lease_postings(
     posting_date: Date = None,
     output_dir: str | None = None,
     rules: PostingRules = DEFAULT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Balanced postings of the latest batch's lease lines: one line per account group and one
     rounding-difference line per invoice."""
-    return _post_feeds(spark, tables_dir, "lease_postings", [LEASE], False, posting_date, output_dir, rules)
+    return _post_feeds(spark, tables_dir, "lease_postings", [LEASE], False, posting_date, output_dir, rules, strict)
 
 
 def pass_on_postings(
@@ -183,9 +188,10 @@ def pass_on_postings(
     posting_date: Date = None,
     output_dir: str | None = None,
     rules: PostingRules = DEFAULT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Balanced postings of the latest batch's pass-on lines."""
-    return _post_feeds(spark, tables_dir, "pass_on_postings", [PASS_ON], False, posting_date, output_dir, rules)
+    return _post_feeds(spark, tables_dir, "pass_on_postings", [PASS_ON], False, posting_date, output_dir, rules, strict)
 
 
 def pass_on_postings_by_vehicle(
@@ -194,10 +200,11 @@ def pass_on_postings_by_vehicle(
     posting_date: Date = None,
     output_dir: str | None = None,
     rules: PostingRules = DEFAULT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Pass-on postings split by vehicle: every posting line carries its registration number."""
     return _post_feeds(
-        spark, tables_dir, "pass_on_postings_by_vehicle", [PASS_ON], True, posting_date, output_dir, rules
+        spark, tables_dir, "pass_on_postings_by_vehicle", [PASS_ON], True, posting_date, output_dir, rules, strict
     )
 
 
@@ -207,11 +214,13 @@ def posting_run(
     posting_date: Date = None,
     output_dir: str | None = None,
     rules: PostingRules = DEFAULT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """The monthly run: check both feeds, store the map, then post both feeds of the latest batch
     and store postings, rounding alerts and rejected lines.  Fails, writing no postings, when any
-    code of either feed is unmapped."""
-    return _post_feeds(spark, tables_dir, "posting_run", [LEASE, PASS_ON], False, posting_date, output_dir, rules)
+    code of either feed is unmapped.  With ``strict`` it also fails when lines would be dropped,
+    multiplied by a repeated mapping key, or filed under one of several customers."""
+    return _post_feeds(spark, tables_dir, "posting_run", [LEASE, PASS_ON], False, posting_date, output_dir, rules, strict)
 
 
 def postings_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

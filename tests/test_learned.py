@@ -75,19 +75,21 @@ def test_anomalies_match_brute_force(spark):
     lease = spark.createDataFrame(rows, LEASE_LINES)
     empty = spark.createDataFrame([], PASS_ON_LINES)
     got = {(x["batch_id"], x["vehicle"]) for x in line_amount_anomalies(keyed_lines(lease, empty)).collect()}
+    lines = [(month, veh.replace(" ", "").upper(), float(a)) for veh, series in amounts.items() for month, a in enumerate(series, 1)]
+    lines.append((6, None, 999.0))
     expected = set()
-    for veh, series in amounts.items():
-        key = veh.replace(" ", "").upper()
-        for i, a in enumerate(series):
-            prior = [float(x) for x in series[:i]]
-            if len(prior) < 3:
-                continue
-            mean = sum(prior) / len(prior)
-            sd = math.sqrt(max(sum(x * x for x in prior) / len(prior) - mean * mean, 0))
-            if min(prior) == max(prior):
-                hit = abs(float(a) - prior[0]) > 1.0
-            else:
-                hit = abs(float(a) - mean) / sd > 4 and abs(float(a) - mean) > 0.25 * abs(mean)
-            if hit:
-                expected.add((f"2024-{i + 1:02d}.xlsm", key))
-    assert got == expected and ("2024-05.xlsm", "AA1") in got
+    for month, vehicle, amount in lines:
+        prior = [a for m, v, a in lines if m < month and v == vehicle is not None]
+        if len(prior) < 3:  # too little history of its own: its charge code's is used
+            prior = [a for m, _, a in lines if m < month]
+        if len(prior) < 3:
+            continue
+        mean = sum(prior) / len(prior)
+        sd = math.sqrt(max(sum(x * x for x in prior) / len(prior) - mean * mean, 0))
+        if min(prior) == max(prior):
+            hit = abs(amount - prior[0]) > 1.0
+        else:
+            hit = abs(amount - mean) / sd > 4 and abs(amount - mean) > 0.25 * abs(mean)
+        if hit:
+            expected.add((f"2024-{month:02d}.xlsm", vehicle))
+    assert got == expected and {("2024-05.xlsm", "AA1"), ("2024-06.xlsm", None)} <= got
