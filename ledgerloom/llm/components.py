@@ -3,6 +3,9 @@
 Two steps alternate until the links stop changing: every node hands its larger neighbours to its
 smallest one, then its smaller ones.  Chains shorten quickly and each component ends as a star
 around its smallest node.  Links are stored between steps, so lost executors cost little.
+
+One component may hold a large part of all nodes, and its centre a large part of all links.  Such
+keys are few, so what is known of them goes to every task and their rows stay where they are.
 """
 
 from __future__ import annotations
@@ -13,20 +16,36 @@ from pyspark.sql import functions as F
 from ledgerloom.session import cut_lineage
 
 
-def _towards(links: DataFrame, smallest: DataFrame) -> DataFrame:
-    return links.join(smallest, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+# A key with more than this part of all rows is joined without a shuffle; there are fewer such keys.
+KEYS_APART = 1000
+
+
+def join_by_key(rows: DataFrame, summary: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join about ``n_rows`` rows with one summary row per key, which counts the key's rows in ``members``."""
+    large = F.col("members") > n_rows // KEYS_APART
+    few = F.broadcast(summary.where(large).drop("members"))
+    others = rows.join(few.select(key), key, "left_anti").join(summary.where(~large).drop("members"), key)
+    return rows.join(few, key).unionByName(others)
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("members"))
+
+
+def _towards(links: DataFrame, smallest: DataFrame, n_links: int) -> DataFrame:
+    near = join_by_key(links, smallest, "node", n_links)
+    return near.select(F.col("other").alias("node"), F.col("least").alias("other")).where("node <> other")
 
 
-def _large_step(links: DataFrame) -> DataFrame:
+def _large_step(links: DataFrame, n_links: int) -> DataFrame:
     both = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    smallest = both.groupBy("node").agg(F.min("other").alias("least"))
-    smallest = smallest.select("node", F.least("node", "least").alias("least"))
-    return _towards(both.where("other > node"), smallest).where("node <> other").distinct()
+    smallest = _smallest(both).withColumn("least", F.least("node", "least"))
+    return _towards(both.where("other > node"), smallest, n_links).distinct()
 
 
-def _small_step(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("node").agg(F.min("other").alias("least"))
-    return _towards(links, smallest).where("node <> other").unionAll(smallest).distinct()
+def _small_step(links: DataFrame, n_links: int) -> DataFrame:
+    smallest = _smallest(links)
+    return _towards(links, smallest, n_links).unionAll(smallest.select("node", "least")).distinct()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -48,6 +67,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     before, state = None, _state(links)
     while state != before:
-        links = cut_lineage(_small_step(_large_step(links)))
+        n_links = state[0]
+        links = cut_lineage(_small_step(cut_lineage(_large_step(links, n_links)), n_links))
         before, state = state, _state(links)
     return links.select("node", F.col("other").alias("root"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import texts_of
-from ledgerloom.llm.components import component_roots
+from ledgerloom.llm.components import component_roots, join_by_key
 from ledgerloom.session import cut_lineage
 
 SEED = 42
@@ -218,8 +218,8 @@ def simhash_components(
     distinct = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     roots = component_roots(fingerprint_links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = cut_lineage(rooted.join(smallest, "root").select("print", "component_id"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    named = cut_lineage(join_by_key(rooted, smallest, "root", distinct.count()).select("print", "component_id"))
     return prints.join(named, "print").select("doc_id", "print", "component_id")
 
 

@@ -33,6 +33,13 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert found == {n: root for n, root in label.items() if n != root}
 
 
+def test_a_component_with_most_links_is_found_beside_small_ones(spark):
+    star = spark.range(1, 4000).selectExpr("id AS node", "0L AS root")
+    pairs = spark.range(5000, 9000, 2).selectExpr("id AS node", "id + 1 AS root")
+    found = {r.node: r.root for r in component_roots(star.unionAll(pairs)).collect()}
+    assert found == {n: 0 for n in range(1, 4000)} | {n + 1: n for n in range(5000, 9000, 2)}
+
+
 def slow_fingerprint(text, size=4):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k : k + size]) for k in range(max(1, len(words) - size + 1))] if words else []
