@@ -35,8 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal it, in every text."""
     ship_package(spark)
-    found = personal_data.with_personal_spans(docs, personal_data.revealing_terms(docs), name="_found")
-    cleaned = found.withColumn("text", personal_data.without_spans(F.col("text"), F.col("_found")))
+    cleaned = personal_data.without_personal_data(docs, personal_data.revealing_terms(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -52,9 +51,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every text, and whether they decode to it exactly."""
     ship_package(spark)
     ranks = byte_bpe.read_ranks(spark, queries.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("ids", byte_bpe.encode_text(F.col("text"), ranks))
-    same = byte_bpe.decode_ids(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("exact"))
+    encoded = docs.withColumn("encoded", byte_bpe.encode_and_verify(F.col("text"), ranks))
+    return encoded.select("doc_id", "lang", "source", F.size("encoded.ids").alias("n_tokens"), "encoded.*")
 
 
 STAGES = [

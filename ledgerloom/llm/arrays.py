@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
-def texts_of(batch: pa.Array) -> list[str]:
-    """The texts of a batch; a null text reads as an empty one."""
-    return [text or "" for text in batch.to_pylist()]
+def texts_of(batch: pa.Array) -> Iterator[str]:
+    """The texts of a batch one by one, so that a worker never holds all of them twice; a null text
+    reads as an empty one."""
+    return (text.as_py() or "" for text in batch)
 
 
 def list_array(rows: list[np.ndarray], value_type: pa.DataType) -> pa.Array:

@@ -136,3 +136,19 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
         return pa.array([codec.decode(row) for row in np.split(values, ends[:-1])] if len(batch) else [], pa.binary())
 
     return decode(ids)
+
+
+def encode_and_verify(text: Column, rank_file: bytes) -> Column:
+    """``struct<ids, exact>``: the ids of each whole text, and whether they decode to its very bytes.
+    A null text counts as empty."""
+
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def encode(batch: pa.Array) -> pa.Array:
+        codec = byte_bpe(rank_file)
+        ids, exact = [], []
+        for value in texts_of(batch):
+            ids.append(codec.encode(value))
+            exact.append(codec.decode(ids[-1]) == value.encode())
+        return pa.StructArray.from_arrays([list_array(ids, pa.int32()), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return encode(text)

@@ -17,7 +17,6 @@ import math
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
@@ -111,13 +110,15 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     ``MIN_SURROUNDINGS`` distinct surroundings.
     """
 
-    def nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {row for value in batch["text"] for row in _nearby(value, personal_spans(value))}
-            yield pd.DataFrame(rows, columns=["entity", "term", "place"])
+            rows = {row for value in texts_of(batch.column(0)) for row in _nearby(value, personal_spans(value))}
+            columns = list(zip(*rows)) or [(), (), ()]
+            kinds = zip(columns, [pa.int64(), pa.string(), pa.int64()])
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in kinds], ["entity", "term", "place"])
 
     texts = docs.select(F.col(text).alias("text")).where("text is not null")
-    near = texts.where(F.col("text").rlike("[@0-9]")).mapInPandas(nearby, "entity long, term string, place long")
+    near = texts.where(F.col("text").rlike("[@0-9]")).mapInArrow(nearby, "entity long, term string, place long")
     together = cut_lineage(
         near.distinct()
         .groupBy("entity", "term")
@@ -142,43 +143,43 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     return disclosed.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
 
 
-def _term_batches(terms: DataFrame) -> Iterator[dict[str, float]]:
-    """The terms in portions of bounded size, so that each can be sent to every task."""
+def _term_portions(terms: DataFrame) -> Iterator[tuple[dict[str, float], bool]]:
+    """The terms in portions of bounded size, each small enough for every task, and whether it is the last."""
     terms = cut_lineage(terms)
-    portions = -(-terms.count() // TERMS_AT_ONCE)
+    portions = max(1, -(-terms.count() // TERMS_AT_ONCE))
     for portion in range(portions):
         part = terms.where(F.pmod(F.xxhash64("term"), F.lit(portions)) == portion)
-        yield {row["term"]: row["disclosure"] for row in part.toLocalIterator()}
+        yield {row["term"]: row["disclosure"] for row in part.toLocalIterator()}, portion == portions - 1
 
 
-def _span_rows(rows: list[list[Span]]) -> pa.Array:
-    return pa.array(
-        [[{"kind": kind, "start": start, "end": end} for start, end, kind in spans] for spans in rows],
-        pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
-    )
-
+def _add_terms(text: str, found: list[Span], terms: dict[str, float]) -> list[Span]:
+    """``found``, which is ordered by start, and the revealing words that lie outside of it."""
+    added, place, covered = [], 0, 0
+    for match in WORD.finditer(text) if terms else ():
+        if match[0] in terms:
+            while place < len(found) and found[place][0] < match.end():
+                covered = max(covered, found[place][1])
+                place += 1
+            if covered <= match.start():
+                added.append((*match.span(), "term" if terms[match[0]] >= REMOVE_FROM else "hint"))
+    return sorted(found + added, key=lambda span: (span[0], KINDS.index(span[2]))) if added else found
 
-def _known(text: Column) -> Column:
-    @F.arrow_udf(SPANS_TYPE)
-    def find(batch: pa.Array) -> pa.Array:
-        return _span_rows([personal_spans(text) for text in texts_of(batch)])
 
-    return find(text)
+def _protected(texts: pa.Array, earlier: pa.Array, terms: dict[str, float]) -> Iterator[tuple[str | None, list[Span]]]:
+    """Each text with what to protect in it; ``earlier`` holds the spans of earlier passes or null."""
+    for text, spans in zip(texts, earlier):
+        value, known = text.as_py(), spans.as_py()
+        found = personal_spans(value or "") if known is None else [(s["start"], s["end"], s["kind"]) for s in known]
+        yield value, _add_terms(value or "", found, terms)
 
 
-def _with_terms(text: Column, spans: Column, terms: dict[str, float]) -> Column:
+def _spans(text: Column, earlier: Column, terms: dict[str, float]) -> Column:
     @F.arrow_udf(SPANS_TYPE)
-    def add(texts: pa.Array, known: pa.Array) -> pa.Array:
-        rows = []
-        for value, found in zip(texts_of(texts), known.to_pylist()):
-            spans = [(span["start"], span["end"], span["kind"]) for span in found]
-            for match in WORD.finditer(value):
-                if match[0] in terms and not any(start < match.end() and match.start() < end for start, end, _ in spans):
-                    spans.append((*match.span(), "term" if terms[match[0]] >= REMOVE_FROM else "hint"))
-            rows.append(sorted(spans, key=lambda span: (span[0], KINDS.index(span[2]))))
-        return _span_rows(rows)
+    def find(texts: pa.Array, known: pa.Array) -> pa.Array:
+        rows = [[{"kind": kind, "start": start, "end": end} for start, end, kind in spans] for _, spans in _protected(texts, known, terms)]
+        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
-    return add(text, spans)
+    return find(text, earlier)
 
 
 def with_personal_spans(docs: DataFrame, terms: DataFrame, text: str = "text", name: str = "personal_spans") -> DataFrame:
@@ -186,9 +187,10 @@ def with_personal_spans(docs: DataFrame, terms: DataFrame, text: str = "text", n
 
     A null or empty text has none.  Other columns and repeated rows pass through.
     """
-    docs = docs.withColumn(name, _known(F.col(text)))
-    for portion in _term_batches(terms):
-        docs = docs.withColumn(name, _with_terms(F.col(text), F.col(name), portion))
+    docs = docs.withColumn(name, F.lit(None).cast(SPANS_TYPE))
+    for portion, last in _term_portions(terms):
+        docs = docs.withColumn(name, _spans(F.col(text), F.col(name), portion))
+        docs = docs if last else cut_lineage(docs)
     return docs
 
 
@@ -198,19 +200,33 @@ def _replacement(word: str, kind: str) -> str:
     return PLACEHOLDERS[kind]
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """Each text with its spans removed or replaced by what they are; a null text stays null."""
+def replace_spans(text: str, spans: list[Span]) -> str:
+    """The text with its spans removed or replaced by what they are."""
+    parts, reached = [], 0
+    for start, end, kind in spans:
+        if start >= reached:
+            parts += [text[reached:start], _replacement(text[start:end], kind)]
+        reached = max(reached, end)
+    return "".join([*parts, text[reached:]])
 
-    @F.arrow_udf("string")
-    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = []
-        for value, row in zip(texts.to_pylist(), found.to_pylist()):
-            parts, reached = [], 0
-            for span in row if value else ():
-                if span["start"] >= reached:
-                    parts += [value[reached : span["start"]], _replacement(value[span["start"] : span["end"]], span["kind"])]
-                reached = max(reached, span["end"])
-            rows.append("".join([*parts, value[reached:]]) if parts else value)
-        return pa.array(rows, pa.string())
 
-    return replace(text, spans)
+def without_personal_data(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with personal values and revealing terms taken out of their texts.
+
+    Finding and replacing are one step, so a task needs one Python worker.  A null text stays null.
+    """
+
+    def replaced(earlier: Column, portion: dict[str, float]) -> Column:
+        @F.arrow_udf("string")
+        def replace(texts: pa.Array, known: pa.Array) -> pa.Array:
+            rows = _protected(texts, known, portion)
+            return pa.array([value and replace_spans(value, spans) for value, spans in rows], pa.string())
+
+        return replace(F.col(text), earlier)
+
+    found = docs.withColumn("_found", F.lit(None).cast(SPANS_TYPE))
+    for portion, last in _term_portions(terms):
+        if last:
+            return found.withColumn(text, replaced(F.col("_found"), portion)).drop("_found")
+        found = cut_lineage(found.withColumn("_found", _spans(F.col(text), F.col("_found"), portion)))
+    return docs

@@ -9,7 +9,8 @@ pre-token frequencies.  Nothing is shuffled and no ids are kept.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import regex
@@ -73,11 +74,11 @@ class TokenCounter:
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.sizes.update(zip(some, map(len, encoded)))
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: Iterable[str]) -> list[int]:
         """Tokens of each text."""
         counts = []
-        for first in range(0, len(texts), 500):
-            rows = [self.frequencies(text) for text in texts[first : first + 500]]
+        for some in batched(texts, 500):
+            rows = [self.frequencies(text) for text in some]
             self.learn(set().union(*(row for row, _ in rows)))
             sizes = self.sizes
             counts += [special + sum(sizes[piece] * n for piece, n in row.items()) for row, special in rows]

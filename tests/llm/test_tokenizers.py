@@ -42,6 +42,8 @@ def test_columns_round_trip_and_keep_repeated_rows(spark, ranks):
     back = coded.select("text", byte_bpe.decode_ids(F.col("coded"), ranks).alias("data")).collect()
     assert len(back) == len(ODD_TEXTS) + 3
     assert all(bytes(row.data).decode() == (row.text or "") for row in back)
+    verified = rows.select(byte_bpe.encode_text(F.col("text"), ranks).alias("ids"), byte_bpe.encode_and_verify(F.col("text"), ranks).alias("both"))
+    assert all(row.both.exact and row.both.ids == row.ids for row in verified.collect())
 
 
 def test_counts_equal_the_library(spark):
