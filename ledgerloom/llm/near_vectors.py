@@ -1,10 +1,13 @@
 """Near-duplicate vectors through a robust-pruned neighbour graph.
 
-The space is cut into regions, and every vector joins its nearest ones, so that close vectors share
-a region.  Each region builds a graph in which a vector keeps an edge only if no kept neighbour is
-much closer to the far end.  The edges of all regions are united per vector.  Each region then
-searches from its medoid greedily towards every member and, once there, widens over all members
-within reach.  Links are verified in double precision, and a sample is audited against all vectors.
+The space is cut into regions, and every vector joins its nearest one and those hardly farther away,
+so that close vectors share a region however many there are.  Each region builds a graph in which a
+vector keeps an edge only if no kept neighbour is much closer to the far end, and a few edges to
+members anywhere, which hold separate groups together.  The edges of all regions are united per
+vector.  Each region then searches from its medoid and from the member itself greedily towards every
+member and, once there, widens over all members within reach.  A region where this misses a link of
+some sampled member compares all its members instead.  Links are verified in double precision, and a
+sample is audited against all vectors.
 
 Equal vectors are one node, so a thousand copies cost as much as one.  A region that is too large is
 dealt into parts, and each pair of parts builds and searches its own graph.
@@ -13,6 +16,8 @@ dealt into parts, and each pair of parts builds and searches its own graph.
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import component_roots
 from ledgerloom.llm.simhash import merge_roots
-from ledgerloom.llm.vectors import centres, matrix, unit, usable, with_regions
+from ledgerloom.llm.vectors import centres, matrix, unit, usable
 from ledgerloom.session import cut_lineage
 
 REGION_ROWS = 2000
@@ -29,11 +34,19 @@ MAX_REGIONS = 4096
 PART_ROWS = 4000
 CANDIDATES = 48
 EDGES = 16
+FAR_EDGES = 2
 PRUNE_FACTOR = 1.2
-BEAM = 12
 BLOCK = 512
-SLACK = 0.05
+PAIRS_AT_ONCE = 1 << 18
+SAMPLED = 128
+ROUNDING = 1e-5
+# Region margin and beam of each search.  Two linked vectors differ in their similarity to a centre by
+# about their distance over the root of the width; the margin is a multiple of that.
+SEARCHES = [(1.5, 12), (2.0, 24), (3.0, 48)]
+# The audited sample grows until it holds so many links, or so many vectors.
 AUDITED = 256
+AUDITED_LINKS = 200
+MAX_AUDITED = 16384
 
 
 def nearest_candidates(points: np.ndarray, count: int) -> np.ndarray:
@@ -67,6 +80,12 @@ def robust_prune(points: np.ndarray, candidates: np.ndarray, edges: int = EDGES)
     return kept
 
 
+def far_members(count: int) -> np.ndarray:
+    """For each of ``count`` members ``FAR_EDGES`` others, wherever they are."""
+    steps = np.random.default_rng(count).integers(1, count, size=(count, FAR_EDGES))
+    return (np.arange(count)[:, None] + steps) % count
+
+
 def both_ways(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges in both directions, as pairs."""
     start, place = np.nonzero(kept >= 0)
@@ -75,7 +94,7 @@ def both_ways(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RegionGraph:
-    """A region's members and their edges, searched from the medoid."""
+    """A region's members and their edges, searched from the medoid and from the member asked for."""
 
     def __init__(self, points: np.ndarray, start: np.ndarray, end: np.ndarray):
         self.points = points
@@ -97,17 +116,24 @@ class RegionGraph:
         seen[queries, nodes] = True
         return queries, nodes, np.einsum("ij,ij->i", block[queries], self.points[nodes])
 
-    def within(self, first: int, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For a block of members from ``first`` on: pairs (member, other) of similarity ``least`` or more."""
-        block = self.points[first : first + BLOCK]
+    def compared(self, members: np.ndarray, least: float) -> np.ndarray:
+        """Which members are of similarity ``least`` or more to each of ``members``, by comparing all."""
+        return self.points[members] @ self.points.T >= least
+
+    def searched(self, members: np.ndarray, least: float, beam: int) -> np.ndarray:
+        """The same by a search of the graph, which may miss some."""
+        block = self.points[members]
         n = len(block)
+        rows = np.arange(n)
         seen = np.zeros((n, len(self.points)), dtype=bool)
         near = np.zeros_like(seen)
-        seen[:, self.medoid] = True
         best = np.full((n, beam), -np.inf)
         nodes, done = np.full((n, beam), self.medoid), np.ones((n, beam), dtype=bool)
-        best[:, 0], done[:, 0] = block @ self.points[self.medoid], False
-        near[:, self.medoid] = best[:, 0] >= least
+        for place, start in enumerate((np.full(n, self.medoid), members)):
+            nodes[:, place], done[:, place] = start, False
+            best[:, place] = np.einsum("ij,ij->i", block, self.points[start])
+            seen[rows, start] = True
+            near[rows, start] = best[:, place] >= least
         while not done.all():
             active = np.flatnonzero(~done.all(axis=1))
             place = np.argmax(np.where(done, -np.inf, best)[active], axis=1)
@@ -121,9 +147,19 @@ class RegionGraph:
             close = scores >= least
             near[queries[close], found[close]] = True
             frontier = queries[close], found[close]
-        queries, found = np.nonzero(near)
-        other = queries + first != found
-        return queries[other] + first, found[other]
+        return near
+
+    def links(self, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (member, other) of similarity ``least`` or more, in portions.  All members are compared
+        if ``beam`` is 0 or the search misses a link of a sampled member."""
+        sample = np.unique(np.linspace(0, len(self.points) - 1, SAMPLED).astype(int)) if len(self.points) else np.arange(0)
+        # Similarities as close to the limit as rounding don't count as missed.
+        whole = not beam or (self.compared(sample, least + ROUNDING) & ~self.searched(sample, least, beam)).any()
+        for first in range(0, len(self.points), BLOCK):
+            members = np.arange(first, min(len(self.points), first + BLOCK))
+            member, other = np.nonzero(self.compared(members, least) if whole else self.searched(members, least, beam))
+            apart = member + first != other
+            yield member[apart] + first, other[apart]
 
     @staticmethod
     def _merge(best: np.ndarray, nodes: np.ndarray, done: np.ndarray, queries: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
@@ -143,6 +179,19 @@ class RegionGraph:
             best[row, worst], nodes[row, worst], done[row, worst] = score[wins], node[wins], False
 
 
+def with_close_regions(nodes: DataFrame, found: np.ndarray, margin: float) -> DataFrame:
+    """Add ``regions``, in ascending order: each vector's nearest centre and every other one whose
+    similarity is at most ``margin`` lower."""
+
+    @F.pandas_udf("array<int>")
+    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in batches:
+            scores = unit(matrix(rows, found.shape[1])) @ found.T
+            yield pd.Series([np.flatnonzero(row >= row.max() - margin).astype(np.int32) for row in scores])
+
+    return nodes.withColumn("regions", near("vector"))
+
+
 def _cells(members: DataFrame) -> DataFrame:
     """Each member once for each cell it takes part in: a region, or a pair of a large region's parts."""
     rows = members.withColumn("region", F.explode("regions"))
@@ -153,11 +202,24 @@ def _cells(members: DataFrame) -> DataFrame:
     return rows.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")}).drop("with", "parts")
 
 
-def vector_links(nodes: DataFrame, width: int, least: float, overlap: int, beam: int) -> DataFrame:
+def _in_lower_region(regions: pd.Series, region: int) -> np.ndarray:
+    """For each member the regions below ``region`` that it belongs to, as bits of 64-bit words."""
+    member = np.repeat(np.arange(len(regions)), [len(row) for row in regions])
+    lower = np.concatenate([*regions, np.empty(0, dtype=np.int32)]).astype(np.int64)
+    member, lower = member[lower < region], lower[lower < region]
+    bits = np.zeros((region // 64 + 1, len(regions)), dtype=np.uint64)
+    np.bitwise_or.at(bits, (lower // 64, member), np.uint64(1) << (lower % 64).astype(np.uint64))
+    return bits[bits.any(axis=1)]
+
+
+def vector_links(nodes: DataFrame, width: int, least: float, margin: float, beam: int) -> DataFrame:
     """``(node, links, root)`` per cell: how many vectors each node links to, counted in exactly one
-    cell per pair, and a node of its group there.  ``nodes`` has ``node``, ``vector`` and ``copies``."""
-    count = min(MAX_REGIONS, 1 + nodes.count() // REGION_ROWS)
-    members = cut_lineage(with_regions(nodes, "vector", centres(nodes, "vector", count, width), overlap))
+    cell per pair, and a node of its group there.  ``nodes`` has ``node``, ``vector`` and ``copies``.
+
+    With ``beam`` 0 there is one region and all its members are compared, so that no link is missed."""
+    count = min(MAX_REGIONS, 1 + nodes.count() // REGION_ROWS) if beam else 1
+    spread = margin * math.sqrt(max(0.0, 2 - 2 * least) / max(1, width))
+    members = cut_lineage(with_close_regions(nodes, centres(nodes, "vector", count, width), spread))
     cell = ["region", "low", "high"]
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
@@ -165,54 +227,77 @@ def vector_links(nodes: DataFrame, width: int, least: float, overlap: int, beam:
         names = group["node"].to_numpy()
         if len(points) < 2:
             return pd.DataFrame({"node": names[:0], "other": names[:0]})
-        start, end = both_ways(robust_prune(points, nearest_candidates(points, CANDIDATES)))
+        kept = robust_prune(points, nearest_candidates(points, CANDIDATES))
+        start, end = both_ways(np.hstack([kept, far_members(len(points))]))
         return pd.DataFrame({"node": names[start], "other": names[end]})
 
     def search(key: tuple, group: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         exact = unit(matrix(group["vector"], width))
         names, copies, part = group["node"].to_numpy(), group["copies"].to_numpy(), group["part"].to_numpy()
-        regions = np.stack(group["regions"].to_list()) if len(group) else np.empty((0, 1))
+        lower = _in_lower_region(group["regions"], int(key[0]))
         order = np.argsort(names)
         start, end = (order[np.searchsorted(names[order], edges[c].to_numpy())] for c in ("node", "other"))
         graph = RegionGraph(exact.astype(np.float32), start, end)
         links, roots = np.zeros(len(names), dtype=np.int64), np.arange(len(names))
-        for first in range(0, len(names), BLOCK):
-            a, b = graph.within(first, least - 1e-5, beam)
-            true = np.einsum("ij,ij->i", exact[a], exact[b]) >= least
-            a, b = a[true], b[true]
-            roots = merge_roots(roots, a, b)
-            common = (regions[a][:, :, None] == regions[b][:, None, :]).any(axis=2)
-            owner = np.where(common, regions[a], np.iinfo(np.int32).max).min(axis=1) == key[0]
-            owner &= (np.minimum(part[a], part[b]) == key[1]) & (np.maximum(part[a], part[b]) == key[2])
-            np.add.at(links, a[owner], copies[b[owner]])
+        for members, others in graph.links(least - ROUNDING, beam):
+            for first in range(0, len(members), PAIRS_AT_ONCE):
+                a, b = members[first : first + PAIRS_AT_ONCE], others[first : first + PAIRS_AT_ONCE]
+                true = np.einsum("ij,ij->i", exact[a], exact[b]) >= least
+                a, b = a[true], b[true]
+                roots = merge_roots(roots, a, b)
+                owner = (np.minimum(part[a], part[b]) == key[1]) & (np.maximum(part[a], part[b]) == key[2])
+                for bits in lower:
+                    owner &= (bits[a] & bits[b]) == 0
+                np.add.at(links, a[owner], copies[b[owner]])
         some = (links > 0) | (roots != np.arange(len(names)))
         return pd.DataFrame({"node": names[some], "links": links[some], "root": names[roots[some]]})
 
-    cells = cut_lineage(_cells(members))
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return search(key, group, pd.DataFrame({"node": group["node"][:0], "other": group["node"][:0]}))
+
+    cells, found = cut_lineage(_cells(members)), "node long, links long, root long"
+    if not beam:
+        return cut_lineage(cells.groupBy(*cell).applyInPandas(compare, found))
     united = cells.groupBy(*cell).applyInPandas(build, "node long, other long").distinct()
     places = cells.select(*cell, "node")
     edges = united.join(places, "node").join(places.withColumnRenamed("node", "other"), [*cell, "other"])
     edges = edges.toDF(*edges.columns)  # fresh columns, apart from those of the cells
-    found = cells.groupBy(*cell).cogroup(edges.groupBy(*cell)).applyInPandas(search, "node long, links long, root long")
-    return cut_lineage(found)
-
-
-def audited_recall(nodes: DataFrame, links: DataFrame, width: int, least: float) -> float:
-    """The share of a sample's true links that were found.  The sample (``AUDITED`` nodes at most) is
-    compared with all vectors."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED).toPandas()
-    asked, names = unit(matrix(sample["vector"], width)), sample["node"].to_numpy()
-
-    def compare(batches):
-        for batch in batches:
-            close = asked @ unit(matrix(batch["vector"], width)).T >= least
-            close &= names[:, None] != batch["node"].to_numpy()
-            yield pd.DataFrame({"node": names, "expected": close @ batch["copies"].to_numpy()})
-
-    true = nodes.mapInPandas(compare, "node long, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
+    return cut_lineage(cells.groupBy(*cell).cogroup(edges.groupBy(*cell)).applyInPandas(search, found))
+
+
+def audited_links(nodes: DataFrame, width: int, least: float) -> tuple[DataFrame, int, bool]:
+    """``(node, expected)``: how many vectors each node of a sample links to, by comparison with all
+    vectors; their sum; and whether that is enough to judge a search by.
+
+    The sample grows until it holds ``AUDITED_LINKS`` links.  Links too rare for ``MAX_AUDITED`` nodes
+    leave it undecided, unless these are all there are."""
+    total, size = nodes.count(), AUDITED
+    while True:
+        sample = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(size).select("node", "vector").toPandas()
+        asked, names = unit(matrix(sample["vector"], width)), sample["node"].to_numpy()
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            expected = np.zeros(len(names), dtype=np.int64)
+            for batch in batches:
+                vectors, others, copies = unit(matrix(batch["vector"], width)).T, batch["node"].to_numpy(), batch["copies"].to_numpy()
+                for first in range(0, len(names), AUDITED):
+                    part = slice(first, first + AUDITED)
+                    expected[part] += ((asked[part] @ vectors >= least) & (names[part, None] != others)) @ copies
+            yield pd.DataFrame({"node": names, "expected": expected})
+
+        true = nodes.mapInPandas(compare, "node long, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
+        true = cut_lineage(true.where("expected > 0"))
+        seen = true.agg(F.coalesce(F.sum("expected"), F.lit(0))).first()[0]
+        if seen >= AUDITED_LINKS or size >= min(total, MAX_AUDITED):
+            return true, seen, seen >= AUDITED_LINKS or size >= total
+        size *= 8
+
+
+def audited_recall(true: DataFrame, links: DataFrame) -> float:
+    """The share of a sample's true links that were found."""
     met = true.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     row = met.agg(F.sum("expected"), F.sum(F.least("expected", F.coalesce("links", F.lit(0))))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    return row[1] / row[0]
 
 
 def near_duplicate_vectors(
@@ -220,24 +305,25 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links`` (other vectors of cosine ``least`` or more),
     ``component_id`` (the smallest id that links reach), ``kept`` (whether that is its own) and the
-    ``recall`` measured on the audited sample.
+    ``recall`` measured on the audited sample, null where a large table's sample holds no link.
 
     Null, empty and zero vectors, and vectors with null or non-finite components, link with nothing
     and keep their own id.  Rows without an id link with nothing and have no component.  Vectors of
     different length compare as if filled up with zeros.  If the audit finds less than
-    ``min_recall``, regions overlap more and the search is wider, up to three times.
+    ``min_recall``, regions overlap more and the search is wider; if that isn't enough, all vectors are
+    compared.  Where links are too rare for the audit to decide, the widest search is used.
     """
     rows = table.select(F.col(f"`{id_column}`").alias("vec_id"), F.col(f"`{vector_column}`").cast("array<double>").alias("vector"))
     sound = rows.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
     nodes = cut_lineage(sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     width = nodes.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
-    for effort in (1, 2, 4):
-        links = vector_links(nodes, width, least, overlap=1 + effort, beam=BEAM * effort)
-        recall = audited_recall(nodes, links, width, least)
-        if recall >= min_recall:
+    true, seen, decided = audited_links(nodes, width, least)
+    for margin, beam in [*(SEARCHES if decided else SEARCHES[-1:]), (0.0, 0)]:
+        links = vector_links(nodes, width, least, margin, beam)
+        recall = audited_recall(true, links) if seen else 1.0 if decided else None
+        if recall is None or recall >= min_recall:
             break
-    else:
-        logging.getLogger(__name__).warning("near-duplicate vectors: recall %.3f after the widest search", recall)
+        logging.getLogger(__name__).info("near-duplicate vectors: recall %.3f with margin %.1f and beam %d", recall, margin, beam)
     roots = component_roots(links.select("node", "root")).withColumnRenamed("node", "linked")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = nodes.join(counts, "node", "left").join(roots, F.col("node") == F.col("linked"), "left")
@@ -251,5 +337,5 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
         (F.col("vec_id") == component).alias("kept"),
-        F.lit(float(recall)).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )

@@ -94,6 +94,27 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert all(found[k].kept and found[k].n_links == 0 for k in range(len(rows), len(rows) + len(odd)))
 
 
+def found_links(spark, rows):
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    found = [r.n_links for r in near_vectors.near_duplicate_vectors(table).collect()]
+    return sum(found) / (int((units @ units.T >= 0.9).sum()) - len(rows))
+
+
+def test_separate_groups_of_many_near_copies_keep_their_links(spark):
+    rng = np.random.default_rng(2)
+    rows = np.repeat(rng.normal(size=(18, 64)), 100, axis=0) + rng.normal(scale=0.1, size=(1800, 64))
+    assert found_links(spark, rows) == 1
+
+
+def test_rare_links_are_found_across_many_regions(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "REGION_ROWS", 60)
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(6000, 64))
+    rows = np.concatenate([rows, rows[:60] + rng.normal(scale=0.45, size=(60, 64))])
+    assert found_links(spark, rows) >= 0.98
+
+
 def test_an_empty_vector_table_gives_no_rows(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>").withColumn("node", F.lit(1))
     assert near_vectors.near_duplicate_vectors(table).count() == 0
