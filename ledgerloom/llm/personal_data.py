@@ -1,14 +1,14 @@
 """Personal data in whole texts, and the words that give it away.
 
 Addresses and numbers are found by pattern.  A word can reveal one of them without naming it: if it
-keeps turning up beside the same address, whoever reads the word knows the address.  How much it
+keeps turning up in texts with the same address, whoever reads the word knows the address.  How much it
 reveals is measured over the corpus, as the share of the address's information content that the
 word carries (their pointwise mutual information over that content).  Words above the removal
 threshold are removed with the personal data, those above the lower one are replaced by their
 broader class.
 
-A word and an address count together once for each distinct surrounding, so copies of a text are
-no evidence.
+A word and an address count together once for each distinct text that holds both, wherever they stand
+in it, so copies of a text are no evidence.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = regex.compile(r"\p{L}{3,}")
 
-NEAR_CHARS = 60
-MIN_SURROUNDINGS = 5
+MIN_TEXTS = 5
 REMOVE_FROM = 0.95
 GENERALISE_FROM = 0.8
 TERMS_AT_ONCE = 200_000
@@ -91,53 +90,65 @@ def _number(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
 
 
-def _nearby(text: str, spans: list[Span]) -> Iterator[tuple[int, str, int]]:
-    """For each personal value the words beside it, and what identifies the surrounding."""
-    for start, end, _ in spans:
-        before, after = text[max(0, start - NEAR_CHARS) : start], text[end : end + NEAR_CHARS]
-        surrounding = WORD.findall(before)[1:] + WORD.findall(after)[:-1]
-        entity, place = _number(text[start:end].lower()), _number(" ".join(surrounding))
-        for word in set(surrounding):
-            yield entity, word, place
+def _values(text: str) -> set[int]:
+    """The personal values in a text, as numbers."""
+    return {_number(text[start:end].lower()) for start, end, _ in personal_spans(text)}
+
+
+def _words_beside_values(text: str) -> set[str]:
+    """The words of a text that are no part of its personal values."""
+    words, reached = set(), 0
+    for start, end, _ in personal_spans(text):
+        words.update(WORD.findall(text[reached:start]) if start > reached else ())
+        reached = max(reached, end)
+    return words.union(WORD.findall(text[reached:]))
 
 
 def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(term, disclosure)``: words that carry at least ``GENERALISE_FROM`` of what identifies some
-    personal value, measured over every line of the corpus.
+    personal value, measured over the whole corpus.
 
-    With p(value | word) the share of the word's lines that hold the value, the disclosure is
-    1 + log p(value | word) / -log p(value).  A word has to meet the value in at least
-    ``MIN_SURROUNDINGS`` distinct surroundings.
+    With p(value | word) the share of the word's texts that hold the value, and p(value) the value's
+    texts by the corpus's lines, the disclosure is 1 + log p(value | word) / -log p(value).  A word has
+    to meet the value in at least ``MIN_TEXTS`` distinct texts.
     """
 
-    def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {row for value in texts_of(batch.column(0)) for row in _nearby(value, personal_spans(value))}
-            columns = list(zip(*rows)) or [(), (), ()]
-            kinds = zip(columns, [pa.int64(), pa.string(), pa.int64()])
-            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in kinds], ["entity", "term", "place"])
+            rows = [(entity, place.as_py()) for place, value in zip(batch.column(0), texts_of(batch.column(1))) for entity in _values(value)]
+            columns = list(zip(*rows)) or [(), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["entity", "place"])
 
-    texts = docs.select(F.col(text).alias("text")).where("text is not null")
-    near = texts.where(F.col("text").rlike("[@0-9]")).mapInArrow(nearby, "entity long, term string, place long")
+    def words_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, value, entities in zip(batch.column(0), texts_of(batch.column(1)), batch.column(2)):
+                words, known = sorted(_words_beside_values(value)), entities.as_py()
+                columns = [pa.array([e for e in known for _ in words], pa.int64()), pa.array(words * len(known), pa.string())]
+                places = pa.array([place.as_py()] * len(columns[0]), pa.int64())
+                yield pa.RecordBatch.from_arrays([*columns, places], ["entity", "term", "place"])
+
+    texts = docs.select(F.xxhash64(text).alias("place"), F.col(text).alias("text")).where("text is not null")
+    some = texts.where(F.col("text").rlike("[@0-9]"))
+    held = cut_lineage(some.mapInArrow(values, "entity long, place long").distinct())
+    # Values in fewer texts can't meet any word often enough.
+    often = held.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    places = cut_lineage(held.join(often, "entity").groupBy("place").agg(F.collect_list("entity").alias("entities")))
+    places = F.broadcast(places) if places.count() <= TERMS_AT_ONCE else places
+    near = some.join(places, "place").select("place", "text", "entities").mapInArrow(words_with, "entity long, term string, place long")
     together = cut_lineage(
-        near.distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= MIN_SURROUNDINGS)
+        near.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TEXTS)
     )
     terms = together.select("term").distinct()
     n_terms = terms.count()
     if not n_terms:
         return together.select("term", F.lit(0.0).alias("disclosure"))
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(
-        F.xxhash64("line").alias("line"), F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(WORD.pattern), F.lit(0)))).alias("term")
-    )
+    words = texts.select("place", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0)))).alias("term"))
     terms = F.broadcast(terms) if n_terms <= TERMS_AT_ONCE else terms
-    spread = words.join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("lines"))
-    total = max(2, lines.count())
+    spread = words.join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+    lines = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0]
+    total = max(2, lines)
     of_value = together.groupBy("entity").agg(F.max("together").alias("of_value"))
-    share = F.least(F.lit(1.0), F.col("together") / F.col("lines"))
+    share = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
     content = F.greatest(F.lit(math.log(2)), F.log(F.lit(float(total)) / F.col("of_value")))
     disclosed = together.join(spread, "term").join(of_value, "entity").select("term", (1 + F.log(share) / content).alias("disclosure"))
     return disclosed.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
