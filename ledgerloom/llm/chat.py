@@ -30,7 +30,7 @@ SPEAKERS = {
 }
 ROLE_OF = {name: role for role, names in SPEAKERS.items() for name in names}
 NAME = "|".join(sorted(ROLE_OF, key=len, reverse=True))
-MARK = re.compile(rf"\s*(?:#+ *({NAME})\b:?|[\[<]\|?({NAME})\|?[\]>]:?|\**({NAME})\**:)\s*", re.IGNORECASE)
+MARK = re.compile(rf"\s*(?:#+ *({NAME})\b:?|[\[<]\|?({NAME})\|?[\]>]:?|\**({NAME})\**:) ?", re.IGNORECASE)
 TURNS_TYPE = "array<struct<role:string,text:string>>"
 
 # Values that each feature of a line can take: mark, blank line before, question mark, length.
@@ -94,15 +94,33 @@ class RoleModel:
         return np.array(path[::-1])
 
     def turns(self, text: str) -> list[dict[str, str]]:
-        """The turns of a transcript, without their marks."""
+        """The turns of a transcript, their lines as written.
+
+        Only the marks and one blank line between turns are left out; a mark that fills its line takes
+        the line break with it."""
         lines, features = line_features(text)
+        if not lines:
+            return []
+        states = iter(self.states(features))
         turns: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, self.states(features) if lines else ()):
+        blank: list[str] = []
+        for line in text.split("\n"):
+            if not line.strip():
+                blank.append(line)
+                continue
+            state, mark = next(states), 0
             if state % 2 == 0:
+                mark = speaker_mark(line)[1]
+                if turns:
+                    turns[-1][1].extend(blank[:-1])
                 turns.append((ROLES[state // 2], []))
-                line = line[speaker_mark(line)[1] :]
-            turns[-1][1].append(line.strip())
-        return [{"role": role, "text": "\n".join(filter(None, said))} for role, said in turns]
+                blank = [] if mark or len(turns) > 1 else blank
+            turns[-1][1].extend(blank)
+            blank = []
+            if not mark or line[mark:].rstrip("\r"):
+                turns[-1][1].append(line[mark:])
+        turns[-1][1].extend(blank)
+        return [{"role": role, "text": "\n".join(said)} for role, said in turns]
 
 
 def _known_states(turns: list[dict]) -> Iterator[tuple[int | None, np.ndarray]]:

@@ -50,3 +50,11 @@ def test_roles_are_recovered_where_marks_are_missing(spark):
     assert [t.role for t in parsed[0].turns] == ["user", "assistant"] * 3
     assert parsed[0].turns[1].text.startswith("Item 99 is") and parsed[1].turns == parsed[2].turns == []
     assert parsed[3].flat == "<|user|>\nhello\n<|assistant|>\nhi"
+
+
+def test_turns_keep_indentation_and_blank_lines(spark):
+    # A made-up chat about code.
+    asked, told = "Why does this fail?\n\n    if x:\n        run()  ", "  It needs a value.\n\n\nSet x first.\n"
+    known = spark.createDataFrame([([("user", "User: " + asked), ("assistant", "Assistant: " + told)] * 3,)] * 9, "turns array<struct<role:string,text:string>>")
+    turns = chat.fit(known).turns(f"User: {asked}\n\nAssistant: {told}\n\nUser:\n{asked}")
+    assert turns == [{"role": "user", "text": asked}, {"role": "assistant", "text": told}, {"role": "user", "text": asked}]
