@@ -24,21 +24,25 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 MIN_VALUE_CHARS = 12
 
-# Strings of 20 or more characters with a digit among them; each run is looked at once.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# Strings of 20 or more characters with a digit among them, or of letters only; each run is looked at once.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+|[A-Za-z]{20,}+(?![0-9+/_=-]))"
+)
 WINDOW = 20
 # Least entropy of a 20-character window, in bits, by the characters a string is made of.
 CLASS_LIMITS = [
     (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0),
+    (r"^[A-Za-z]+$", 3.7),  # above nearly all long words
     (r"^[A-Za-z0-9]+$", 3.6),
     (r"", 3.9),
 ]
-# Random-looking strings that are no secrets: numbers, dates and UUIDs, dotted or dashed words, sample values.
+# Random-looking strings that are no secrets: numbers, dates and UUIDs, dashed or joined words, sample values.
 ALLOWED = [
     r"^[0-9+/_=-]+$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"(?i)example|sample|placeholder|dummy|changeme",
     r"^[a-z]+([-_/][a-z0-9]{1,12})+$",
+    r"^[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,}){1,30}$",
 ]
 CHUNK = 256
 
