@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     byte_bpe,
+    curve_search,
     mixing,
     near_vectors,
     personal_data,
@@ -148,3 +149,9 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the five embeddings most like each fiftieth one."""
     ship_package(spark)
     return vector_search.top_matches(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten nearest embeddings of each hundredth one."""
+    ship_package(spark)
+    return curve_search.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
