@@ -103,7 +103,7 @@ def require_mapped(missing: DataFrame) -> None:
         raise UnmappedCodesError("charge codes missing in the mapping:\n" + "\n".join(lines))
 
 
-def rejected_lines(
+def with_reject_reason(
     feed: str,
     lines_with_units: DataFrame,
     accounts: DataFrame,
@@ -111,7 +111,7 @@ def rejected_lines(
     rules: PostingRules = DEFAULT_RULES,
     by_vehicle: bool = False,
 ) -> DataFrame:
-    """Lines that contribute to no account group, with the first reason that drops them.
+    """Lines with the first ``reason`` that keeps them out of every account group, null if none does.
 
     ``no_unit``: the cost centre gives no unit; ``null_key``: another charge key is null (postings split
     by vehicle need the vehicle too);
@@ -141,10 +141,19 @@ def rejected_lines(
         .when(null_key, F.lit("null_key"))
         .when(F.col("_good_code").isNull(), F.lit("no_account"))
     )
-    return (
-        j.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.lit(feed).alias("feed"), "batch_id", "row_no", "invoice_no", "reason", "amount", "vat"
-        )
+    return j.withColumn("reason", reason).select(*lines_with_units.columns, "reason")
+
+
+def rejected_lines(
+    feed: str,
+    lines_with_units: DataFrame,
+    accounts: DataFrame,
+    accounts_row_bound=None,
+    rules: PostingRules = DEFAULT_RULES,
+    by_vehicle: bool = False,
+) -> DataFrame:
+    """Lines that contribute to no account group, with the first reason that drops them."""
+    lines = with_reject_reason(feed, lines_with_units, accounts, accounts_row_bound, rules, by_vehicle)
+    return lines.where(F.col("reason").isNotNull()).select(
+        F.lit(feed).alias("feed"), "batch_id", "row_no", "invoice_no", "reason", "amount", "vat"
     )

@@ -137,3 +137,35 @@ def posting_control_totals(
         "net",
         "tax",
     )
+
+
+def recognized_unit_costs(costs: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Per unit, account and month: the net posted, the part that belongs to the next month, what the
+    month before left to this one, and the cost that so belongs to the month.
+
+    ``costs`` has ``unit``, ``account``, ``month``, ``prepaid`` and ``net``.  A prepaid amount is entered
+    twice, as deferred in its own month and as released in the next, so both totals agree."""
+    nt, zero = rules.net_type, F.lit(0).cast(rules.net_type)
+    following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
+    posted = F.struct(
+        F.col("month"), F.col("net").alias("posted"), F.when(F.col("prepaid"), F.col("net")).otherwise(zero).alias("deferred"), zero.alias("released")
+    )
+    released = F.struct(following.alias("month"), zero.alias("posted"), zero.alias("deferred"), F.col("net").alias("released"))
+    entries = F.when(F.col("prepaid"), F.array(posted, released)).otherwise(F.array(posted))
+    sums = costs.select("unit", "account", F.inline(entries)).groupBy("unit", "account", "month").agg(
+        *[F.sum(name).cast(nt).alias(f"{name}_net") for name in ("posted", "deferred", "released")]
+    )
+    return sums.withColumn("recognized_net", (F.col("posted_net") - F.col("deferred_net") + F.col("released_net")).cast(nt))
+
+
+def restated_unit_costs(costs: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Per unit and month: the net as posted, the net on the newest organisation, and the change.
+
+    ``costs`` has ``unit``, ``month``, ``restated`` (which of both a row belongs to) and ``net``."""
+    nt = rules.net_type
+
+    def net(restated: bool) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("restated") == restated, F.col("net"))), F.lit(0)).cast(nt)
+
+    sums = costs.groupBy("unit", "month").agg(net(False).alias("posted_net"), net(True).alias("restated_net"))
+    return sums.withColumn("change", (F.col("restated_net") - F.col("posted_net")).cast(nt))

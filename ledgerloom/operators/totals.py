@@ -96,6 +96,7 @@ def account_groups(
     posting_date: Column | dt.date | str,
     accounts_row_bound: int | None = None,
     rules: PostingRules = DEFAULT_RULES,
+    further_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Account totals straight from the lines: one broadcast join and one aggregation.
 
@@ -111,11 +112,11 @@ def account_groups(
         a = accounts.select("charge_code", *spec.account_fields)
     code_col = "code" if spec.accrues else "charge_code"
     x = x.where(_all_not_null(spec.charge_keys)).select(
-        "batch_id", code_col, *[k for k in spec.group_keys if k not in spec.account_fields], "amount", "vat"
+        "batch_id", *further_keys, code_col, *[k for k in spec.group_keys if k not in spec.account_fields], "amount", "vat"
     )
     a = a.where(_all_not_null(spec.account_fields)).withColumnRenamed("charge_code", "_map_code")
     a = bounded_broadcast(a, accounts_row_bound, rules)
     j = x.join(a, x[code_col] == a["_map_code"], "inner")
-    return j.groupBy("batch_id", *spec.group_keys).agg(
+    return j.groupBy("batch_id", *further_keys, *spec.group_keys).agg(
         sum_or_zero("amount").alias("amount"), sum_or_zero("vat").alias("vat")
     )

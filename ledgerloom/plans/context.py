@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import batch_posting_date
-from ledgerloom.operators.checks import mapping_check, rejected_lines
+from ledgerloom.operators.checks import mapping_check, rejected_lines, with_reject_reason
 from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_BY_VEHICLE_FEED, PASS_ON_FEED, FeedSpec
 from ledgerloom.operators.joins import bounded_broadcast, row_bound
 from ledgerloom.operators.lookups import attach_units, cost_center_map
@@ -53,6 +53,8 @@ class PostingContext:
     posting_date: dt.date | None = None
     rules: PostingRules = DEFAULT_RULES
     stored_map: DataFrame | None = None
+    # Whether landed rows may repeat; lines chosen from them by an earlier step no longer do.
+    rows_repeat: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -104,7 +106,9 @@ class PostingContext:
     # -- inputs -----------------------------------------------------------------------------
     def lines(self, feed: str, columns: list[str] | None = None) -> DataFrame:
         raw = self.tables.lease_lines if feed == LEASE else self.tables.pass_on_lines
-        return distinct_lines(raw, columns)
+        if self.rows_repeat:
+            return distinct_lines(raw, columns)
+        return raw.select("batch_id", "row_no", *columns) if columns else raw
 
     def accounts(self, feed: str) -> DataFrame:
         return self.tables.lease_accounts if feed == LEASE else self.tables.pass_on_accounts
@@ -139,6 +143,16 @@ class PostingContext:
     def lines_with_units(self, feed: str, columns: list[str] | None = None) -> DataFrame:
         return attach_units(self.lines(feed, columns), self.cc_map, self.map_bound, self.rules)
 
+    def checked_lines(self, feed: str, columns: list[str]) -> DataFrame:
+        """Lines with their unit and the ``reason`` that keeps them from being posted, null if none does."""
+        lines = self.lines_with_units(feed, columns)
+        return with_reject_reason(feed, lines, self.accounts(feed), self.accounts_bound(feed), self.rules)
+
+    def of_lines(self, lines: dict[str, DataFrame]) -> "PostingContext":
+        """The same context for other lines of each feed, none of them repeated."""
+        tables = replace(self.tables, lease_lines=lines[LEASE], pass_on_lines=lines[PASS_ON])
+        return replace(self, tables=tables, rows_repeat=False, _cache={})
+
     # -- posting ----------------------------------------------------------------------------
     def spec(self, feed: str, by_vehicle: bool = False) -> FeedSpec:
         if feed == LEASE:

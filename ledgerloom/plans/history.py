@@ -14,10 +14,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.calendar import batch_month
+from ledgerloom.functions.money import net_from_vat
 from ledgerloom.operators import ledger
 from ledgerloom.operators.feeds import LEASE, PASS_ON
+from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.operators.lookups import cost_center_map
 from ledgerloom.operators.reports import rounding_alerts
-from ledgerloom.plans.context import PostingContext
+from ledgerloom.operators.totals import account_groups
+from ledgerloom.plans.context import POSTING_INPUTS, PostingContext
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.session import cut_lineage, output_path
 from ledgerloom.sinks.tables import store, store_and_read, write_postings
@@ -116,3 +121,41 @@ def posting_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.posting_control_totals(
         ctx.lines(LEASE, ["amount"]), ctx.lines(PASS_ON, ["amount"]), ctx.rejected(), postings_of_every_batch(ctx)
     )
+
+
+def _costs(groups: DataFrame, rules: PostingRules, *columns: str) -> DataFrame:
+    """Account groups as ``month``, ``unit``, ``net`` and further columns.  A posting line is one group, so
+    reports on units need neither line numbers nor balancing lines."""
+    net = net_from_vat("amount", "vat", "vat_code", rules).alias("net")
+    return groups.select(batch_month("batch_id").alias("month"), "unit", *columns, net)
+
+
+def recognized_unit_costs(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """The cost that belongs to each month once prepaid charges are moved to the month they are for."""
+    ctx = PostingContext.every(spark, tables_dir, rules)
+    ctx = ctx.without_batches(failed_feeds(ctx))
+    pass_on = ctx.groups(PASS_ON).withColumn("prepaid", F.lit(False))
+    groups = [_costs(rows, rules, "account", "prepaid") for rows in (ctx.groups(LEASE), pass_on)]
+    return ledger.recognized_unit_costs(groups[0].unionByName(groups[1]), rules)
+
+
+def restated_unit_costs(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """The year's cost per unit and month as posted and on the newest cost-centre sheet.  Each line is
+    read once and summed under both of its units."""
+    ctx = PostingContext.every(spark, tables_dir, rules)
+    ctx = ctx.without_batches(failed_feeds(ctx))
+    source = ctx.tables.cost_center_source
+    newest = cost_center_map(source.where(F.col("batch_id") == source.agg(F.max("batch_id")).first()[0]))
+    newest = newest.select(F.col("cost_center").alias("_center"), F.col("unit").alias("new_unit"))
+    units = F.array(
+        F.struct(F.lit(False).alias("restated"), "unit"), F.struct(F.lit(True).alias("restated"), F.col("new_unit").alias("unit"))
+    )
+    costs = []
+    for feed in (LEASE, PASS_ON):
+        lines = ctx.lines_with_units(feed, POSTING_INPUTS[feed])
+        both = lines.join(bounded_broadcast(newest, ctx.map_bound, rules), F.col("cost_center").eqNullSafe(F.col("_center")), "left")
+        both = both.select(*[c for c in lines.columns if c != "unit"], F.inline(units))
+        spec, bound = ctx.spec(feed), ctx.accounts_bound(feed)
+        groups = account_groups(spec, both, ctx.accounts(feed), ctx.date_col, bound, rules, ("restated",))
+        costs.append(_costs(groups, rules, "restated"))
+    return ledger.restated_unit_costs(costs[0].unionByName(costs[1]), rules)

@@ -216,3 +216,34 @@ LEFT JOIN post p ON i.batch_id = p.batch_id AND i.feed = p.feed
 LEFT JOIN rej_t r ON i.batch_id = r.batch_id AND i.feed = r.feed""".replace(
     "{strip}", STRIP.format(col="llu.charge_code")
 )
+
+RECOGNIZED_UNIT_COSTS_SQL = _HISTORY_CTES + """,
+p AS (
+  SELECT unit, account, substr(batch_id, 1, 7) AS month, coalesce(accrual_periods, 0) = 1 AS prepaid, net
+  FROM hist WHERE NOT is_balancing),
+entries AS (
+  SELECT unit, account, month, net AS posted, CASE WHEN prepaid THEN net ELSE 0 END AS deferred, 0 AS released FROM p
+  UNION ALL
+  SELECT unit, account, strftime(CAST(month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m'), 0, 0, net FROM p WHERE prepaid)
+SELECT unit, account, month, CAST(sum(posted) AS DECIMAL(28,6)) AS posted_net,
+       CAST(sum(deferred) AS DECIMAL(28,6)) AS deferred_net, CAST(sum(released) AS DECIMAL(28,6)) AS released_net,
+       CAST(sum(posted) - sum(deferred) + sum(released) AS DECIMAL(28,6)) AS recognized_net
+FROM entries GROUP BY 1, 2, 3"""
+
+# The same year with the newest cost-centre sheet as every batch's map.
+_RESTATED_CTES = _HISTORY_CTES.replace(
+    "FROM ccs) WHERE rn = 1)",
+    """FROM (
+      SELECT b.batch_id, c.row_no, c.cost_center, c.unit
+      FROM (SELECT DISTINCT batch_id FROM ll UNION SELECT DISTINCT batch_id FROM pl) b, ccs c
+      WHERE c.batch_id = (SELECT max(batch_id) FROM ccs))) WHERE rn = 1)""",
+)
+
+RESTATED_UNIT_COSTS_SQL = f"""
+WITH both_versions AS (
+  SELECT unit, substr(batch_id, 1, 7) AS month, net AS posted, 0 AS restated FROM ({POSTING_HISTORY_SQL}) WHERE NOT is_balancing
+  UNION ALL
+  SELECT unit, substr(batch_id, 1, 7), 0, net FROM ({_RESTATED_CTES} SELECT * FROM hist) WHERE NOT is_balancing)
+SELECT unit, month, CAST(sum(posted) AS DECIMAL(28,6)) AS posted_net, CAST(sum(restated) AS DECIMAL(28,6)) AS restated_net,
+       CAST(sum(restated) - sum(posted) AS DECIMAL(28,6)) AS change
+FROM both_versions GROUP BY 1, 2"""

@@ -14,6 +14,8 @@ CASES = [
     ("unit_cost_changes", sql.UNIT_COST_CHANGES_SQL),
     ("year_to_date_unit_costs", sql.YEAR_TO_DATE_UNIT_COSTS_SQL),
     ("customer_segment_totals", sql.CUSTOMER_SEGMENT_TOTALS_SQL),
+    ("recognized_unit_costs", sql.RECOGNIZED_UNIT_COSTS_SQL),
+    ("restated_unit_costs", sql.RESTATED_UNIT_COSTS_SQL),
     ("posting_control_totals", sql.POSTING_CONTROL_TOTALS_SQL),
 ]
 
