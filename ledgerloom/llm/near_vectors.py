@@ -1,7 +1,8 @@
 """Near-duplicate vectors through a robust-pruned neighbour graph.
 
-The space is cut into regions, and every vector joins its nearest one and those hardly farther away,
-so that close vectors share a region however many there are.  Each region builds a graph in which a
+The space is cut into regions several times over, each time around other centres, so that close vectors
+share a region in one of these partitions.  The regions of different partitions overlap; the work grows
+in proportion to the vectors.  Each region builds a graph in which a
 vector keeps an edge only if no kept neighbour is much closer to the far end, and a few edges to
 members anywhere, which hold separate groups together.  The edges of all regions are united per
 vector.  Each region then searches from its medoid and from the member itself greedily towards every
@@ -16,7 +17,6 @@ dealt into parts, and each pair of parts builds and searches its own graph.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import component_roots
 from ledgerloom.llm.simhash import merge_roots
-from ledgerloom.llm.vectors import centres, matrix, unit, usable
+from ledgerloom.llm.vectors import fitted_centres, matrix, nearest_centre, unit, usable
 from ledgerloom.session import cut_lineage
 
 REGION_ROWS = 2000
-MAX_REGIONS = 4096
+MAX_CENTRES = 1024
+CENTRE_SAMPLE = 32
 PART_ROWS = 4000
 CANDIDATES = 48
 EDGES = 16
@@ -40,9 +41,8 @@ BLOCK = 512
 PAIRS_AT_ONCE = 1 << 18
 SAMPLED = 128
 ROUNDING = 1e-5
-# Region margin and beam of each search.  Two linked vectors differ in their similarity to a centre by
-# about their distance over the root of the width; the margin is a multiple of that.
-SEARCHES = [(1.5, 12), (2.0, 24), (3.0, 48)]
+# Partitions and beam of each search.  Every partition adds the same work per vector, however many there are.
+SEARCHES = [(2, 12), (4, 24), (8, 48)]
 # The audited sample grows until it holds so many links, or so many vectors.
 AUDITED = 256
 AUDITED_LINKS = 200
@@ -179,48 +179,63 @@ class RegionGraph:
             best[row, worst], nodes[row, worst], done[row, worst] = score[wins], node[wins], False
 
 
-def with_close_regions(nodes: DataFrame, found: np.ndarray, margin: float) -> DataFrame:
-    """Add ``regions``, in ascending order: each vector's nearest centre and every other one whose
-    similarity is at most ``margin`` lower."""
+class Partitions:
+    """Several independent ways to part the vectors into regions around centres, fitted on a sample.
 
-    @F.pandas_udf("array<int>")
+    Beyond ``MAX_CENTRES`` regions, each is parted again by what sets its members apart from its centre."""
+
+    def __init__(self, nodes: DataFrame, width: int, partitions: int, regions: int):
+        total, first = nodes.count(), min(regions, MAX_CENTRES)
+        portion = max(1, total // (2 * first * CENTRE_SAMPLE))
+        sample = nodes.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(portion)) == 0).select("vector").toPandas()
+        points, random = unit(matrix(sample["vector"], width)), np.random.default_rng(1)
+        self.width, self.levels = width, []
+        for _ in range(partitions):
+            chosen = points[random.permutation(len(points))[: first * CENTRE_SAMPLE]]
+            centres = fitted_centres(chosen, first)
+            rest = unit(chosen - centres[nearest_centre(chosen, centres)]) if len(chosen) else chosen
+            self.levels.append((centres, fitted_centres(rest, -(-regions // first))))
+
+    def regions(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's region in every partition."""
+        found = np.zeros((len(vectors), len(self.levels)), dtype=np.int64)
+        for place, (centres, finer) in enumerate(self.levels):
+            nearest = nearest_centre(vectors, centres)
+            within = nearest_centre(unit(vectors - centres[nearest]), finer) if len(finer) > 1 else 0
+            found[:, place] = nearest * len(finer) + within
+        return found
+
+
+def with_regions(nodes: DataFrame, partitions: Partitions) -> DataFrame:
+    """Add ``regions``, one for each partition."""
+
+    @F.pandas_udf("array<long>")
     def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            scores = unit(matrix(rows, found.shape[1])) @ found.T
-            yield pd.Series([np.flatnonzero(row >= row.max() - margin).astype(np.int32) for row in scores])
+            yield pd.Series(list(partitions.regions(unit(matrix(rows, partitions.width)))))
 
     return nodes.withColumn("regions", near("vector"))
 
 
 def _cells(members: DataFrame) -> DataFrame:
     """Each member once for each cell it takes part in: a region, or a pair of a large region's parts."""
-    rows = members.withColumn("region", F.explode("regions"))
-    # One row for each region, of which there are MAX_REGIONS at most.
-    parts = rows.groupBy("region").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    rows = rows.join(F.broadcast(parts), "region").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    rows = members.select("*", F.posexplode("regions").alias("partition", "region"))
+    # Large regions are few: each takes more than PART_ROWS rows.
+    parts = rows.groupBy("partition", "region").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).where("parts > 1")
+    rows = rows.join(F.broadcast(parts), ["partition", "region"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return rows.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")}).drop("with", "parts")
 
 
-def _in_lower_region(regions: pd.Series, region: int) -> np.ndarray:
-    """For each member the regions below ``region`` that it belongs to, as bits of 64-bit words."""
-    member = np.repeat(np.arange(len(regions)), [len(row) for row in regions])
-    lower = np.concatenate([*regions, np.empty(0, dtype=np.int32)]).astype(np.int64)
-    member, lower = member[lower < region], lower[lower < region]
-    bits = np.zeros((region // 64 + 1, len(regions)), dtype=np.uint64)
-    np.bitwise_or.at(bits, (lower // 64, member), np.uint64(1) << (lower % 64).astype(np.uint64))
-    return bits[bits.any(axis=1)]
-
-
-def vector_links(nodes: DataFrame, width: int, least: float, margin: float, beam: int) -> DataFrame:
+def vector_links(nodes: DataFrame, width: int, least: float, partitions: int, beam: int) -> DataFrame:
     """``(node, links, root)`` per cell: how many vectors each node links to, counted in exactly one
     cell per pair, and a node of its group there.  ``nodes`` has ``node``, ``vector`` and ``copies``.
 
     With ``beam`` 0 there is one region and all its members are compared, so that no link is missed."""
-    count = min(MAX_REGIONS, 1 + nodes.count() // REGION_ROWS) if beam else 1
-    spread = margin * math.sqrt(max(0.0, 2 - 2 * least) / max(1, width))
-    members = cut_lineage(with_close_regions(nodes, centres(nodes, "vector", count, width), spread))
-    cell = ["region", "low", "high"]
+    count = 1 + nodes.count() // REGION_ROWS if beam else 1
+    members = cut_lineage(with_regions(nodes, Partitions(nodes, width, partitions, count)))
+    cell = ["partition", "region", "low", "high"]
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         points = unit(matrix(group["vector"], width)).astype(np.float32)
@@ -234,7 +249,7 @@ def vector_links(nodes: DataFrame, width: int, least: float, margin: float, beam
     def search(key: tuple, group: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         exact = unit(matrix(group["vector"], width))
         names, copies, part = group["node"].to_numpy(), group["copies"].to_numpy(), group["part"].to_numpy()
-        lower = _in_lower_region(group["regions"], int(key[0]))
+        earlier = matrix(group["regions"])[:, : int(key[0])]
         order = np.argsort(names)
         start, end = (order[np.searchsorted(names[order], edges[c].to_numpy())] for c in ("node", "other"))
         graph = RegionGraph(exact.astype(np.float32), start, end)
@@ -245,9 +260,9 @@ def vector_links(nodes: DataFrame, width: int, least: float, margin: float, beam
                 true = np.einsum("ij,ij->i", exact[a], exact[b]) >= least
                 a, b = a[true], b[true]
                 roots = merge_roots(roots, a, b)
-                owner = (np.minimum(part[a], part[b]) == key[1]) & (np.maximum(part[a], part[b]) == key[2])
-                for bits in lower:
-                    owner &= (bits[a] & bits[b]) == 0
+                # A pair counts in the first partition that holds it in one region.
+                owner = (np.minimum(part[a], part[b]) == key[2]) & (np.maximum(part[a], part[b]) == key[3])
+                owner &= ~(earlier[a] == earlier[b]).any(axis=1)
                 np.add.at(links, a[owner], copies[b[owner]])
         some = (links > 0) | (roots != np.arange(len(names)))
         return pd.DataFrame({"node": names[some], "links": links[some], "root": names[roots[some]]})
@@ -310,7 +325,7 @@ def near_duplicate_vectors(
     Null, empty and zero vectors, and vectors with null or non-finite components, link with nothing
     and keep their own id.  Rows without an id link with nothing and have no component.  Vectors of
     different length compare as if filled up with zeros.  If the audit finds less than
-    ``min_recall``, regions overlap more and the search is wider; if that isn't enough, all vectors are
+    ``min_recall``, there are more partitions and the search is wider; if that isn't enough, all vectors are
     compared.  Where links are too rare for the audit to decide, the widest search is used.
     """
     rows = table.select(F.col(f"`{id_column}`").alias("vec_id"), F.col(f"`{vector_column}`").cast("array<double>").alias("vector"))
@@ -318,12 +333,12 @@ def near_duplicate_vectors(
     nodes = cut_lineage(sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     width = nodes.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
     true, seen, decided = audited_links(nodes, width, least)
-    for margin, beam in [*(SEARCHES if decided else SEARCHES[-1:]), (0.0, 0)]:
-        links = vector_links(nodes, width, least, margin, beam)
+    for partitions, beam in [*(SEARCHES if decided else SEARCHES[-1:]), (1, 0)]:
+        links = vector_links(nodes, width, least, partitions, beam)
         recall = audited_recall(true, links) if seen else 1.0 if decided else None
         if recall is None or recall >= min_recall:
             break
-        logging.getLogger(__name__).info("near-duplicate vectors: recall %.3f with margin %.1f and beam %d", recall, margin, beam)
+        logging.getLogger(__name__).info("near-duplicate vectors: recall %.3f with %d partitions and beam %d", recall, partitions, beam)
     roots = component_roots(links.select("node", "root")).withColumnRenamed("node", "linked")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = nodes.join(counts, "node", "left").join(roots, F.col("node") == F.col("linked"), "left")

@@ -41,6 +41,7 @@ MIN_TEXTS = 5
 REMOVE_FROM = 0.95
 GENERALISE_FROM = 0.8
 TERMS_AT_ONCE = 200_000
+PAIRS_AT_ONCE = 100_000
 PLACEHOLDERS = {"email": "<EMAIL>", "ip": "<IP>", "card": "<CARD>", "phone": "<PHONE>", "term": ""}
 
 Span = tuple[int, int, str]
@@ -121,11 +122,13 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def words_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, value, entities in zip(batch.column(0), texts_of(batch.column(1)), batch.column(2)):
+            for value, entities in zip(texts_of(batch.column(0)), batch.column(1)):
                 words, known = sorted(_words_beside_values(value)), entities.as_py()
-                columns = [pa.array([e for e in known for _ in words], pa.int64()), pa.array(words * len(known), pa.string())]
-                places = pa.array([place.as_py()] * len(columns[0]), pa.int64())
-                yield pa.RecordBatch.from_arrays([*columns, places], ["entity", "term", "place"])
+                step = max(1, PAIRS_AT_ONCE // max(1, len(words)))
+                for first in range(0, len(known), step):
+                    some = known[first : first + step]
+                    pairs = [pa.array([e for e in some for _ in words], pa.int64()), pa.array(words * len(some), pa.string())]
+                    yield pa.RecordBatch.from_arrays(pairs, ["entity", "term"])
 
     texts = docs.select(F.xxhash64(text).alias("place"), F.col(text).alias("text")).where("text is not null")
     some = texts.where(F.col("text").rlike("[@0-9]"))
@@ -134,17 +137,20 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     often = held.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
     places = cut_lineage(held.join(often, "entity").groupBy("place").agg(F.collect_list("entity").alias("entities")))
     places = F.broadcast(places) if places.count() <= TERMS_AT_ONCE else places
-    near = some.join(places, "place").select("place", "text", "entities").mapInArrow(words_with, "entity long, term string, place long")
-    together = cut_lineage(
-        near.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TEXTS)
-    )
+    beside = some.join(places, "place").dropDuplicates(["place"]).select("text", "entities")
+    near = beside.mapInArrow(words_with, "entity long, term string")
+    together = cut_lineage(near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TEXTS))
     terms = together.select("term").distinct()
     n_terms = terms.count()
     if not n_terms:
         return together.select("term", F.lit(0.0).alias("disclosure"))
-    words = texts.select("place", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0)))).alias("term"))
-    terms = F.broadcast(terms) if n_terms <= TERMS_AT_ONCE else terms
-    spread = words.join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+    # Each of a text's copies counts for its part, so that all together count once.
+    copies = cut_lineage(texts.groupBy("place").agg(F.count("*").alias("copies")).where("copies > 1"))
+    copies = F.broadcast(copies) if copies.count() <= TERMS_AT_ONCE else copies
+    weight = (1 / F.coalesce("copies", F.lit(1))).alias("weight")
+    term = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0)))).alias("term")
+    sums = texts.join(copies, "place", "left").select(weight, term).groupBy("term").agg(F.round(F.sum("weight")).alias("texts"))
+    spread = sums.join(F.broadcast(terms) if n_terms <= TERMS_AT_ONCE else terms, "term")
     lines = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0]
     total = max(2, lines)
     of_value = together.groupBy("entity").agg(F.max("together").alias("of_value"))

@@ -8,6 +8,7 @@ that repeats one of the two before it counts as a repeat, whichever word it is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,12 @@ class NgramHasher:
         return slots, counts / max(1.0, float(np.sqrt(np.dot(counts, counts))))
 
 
+@lru_cache(maxsize=1)
+def _hasher() -> NgramHasher:
+    """One hasher per Python worker."""
+    return NgramHasher()
+
+
 def _logistic(value: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(value, -35, 35))))
 
@@ -146,7 +153,7 @@ def score(text: Column, weights: bytes) -> Column:
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher, learned = NgramHasher(), np.frombuffer(weights, dtype=np.float32)
+        hasher, learned = _hasher(), np.frombuffer(weights, dtype=np.float32)
         for batch in batches:
             vectors = map(hasher.vector, texts_of(batch))
             yield pa.array([_logistic(learned[slots] @ values + learned[-1]) for slots, values in vectors], pa.float64())

@@ -53,11 +53,9 @@ def document_token_counts(
     """Count the tokens of every document and mark those over a context limit."""
     ship_package(spark)
     tokenizer = token_counts.read_tokenizer(spark, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
-    counted = read_table(spark, tables_dir, "documents").select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_counts.token_count(F.col("text"), tokenizer).alias("n_tokens"),
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", n_bytes, "text")
+    counted = token_counts.token_counts(docs, tokenizer)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

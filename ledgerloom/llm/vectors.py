@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+BLOCK = 4096
 
 
 def usable(vector: Column) -> Column:
@@ -41,10 +42,20 @@ def centres(vectors: DataFrame, column: str, count: int, width: int, per_centre:
     """Directions that split the vectors into ``count`` regions, fitted on a sample of at most
     ``per_centre`` vectors for each; the sample follows a hash of the vectors."""
     sample = vectors.select(column).orderBy(F.xxhash64(column)).limit(count * per_centre).toPandas()
-    points = unit(matrix(sample[column], width))
+    return fitted_centres(unit(matrix(sample[column], width)), count)
+
+
+def nearest_centre(points: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The centre most like each point, compared block by block."""
+    blocks = [np.argmax(points[first : first + BLOCK] @ found.T, axis=1) for first in range(0, len(points), BLOCK)]
+    return np.concatenate([*blocks, np.empty(0, dtype=np.int64)])
+
+
+def fitted_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """``count`` directions, each the mean of the points nearest to it."""
     found = points[:count]
     for _ in range(ROUNDS if count > 1 else 0):
-        nearest = np.argmax(points @ found.T, axis=1)
+        nearest = nearest_centre(points, found)
         sums = np.zeros_like(found)
         np.add.at(sums, nearest, points)
         found = np.where(np.abs(sums).sum(axis=1, keepdims=True) > 0, unit(sums), found)

@@ -46,20 +46,23 @@ def test_columns_round_trip_and_keep_repeated_rows(spark, ranks):
     assert all(row.both.exact and row.both.ids == row.ids for row in verified.collect())
 
 
-def test_counts_equal_the_library(spark):
+def test_counts_equal_the_library(spark, monkeypatch):
     path = os.path.join(folder(), "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     kind = token_counts.read_tokenizer(spark, path)
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(ODD_TEXTS)], "id int, text string")
-    counted = rows.select("id", token_counts.token_count(F.col("text"), kind).alias("n")).collect()
-    assert {r.id: r.n for r in counted} == {
+    rows = rows.union(rows.limit(3)).withColumn("row", F.lit("x")).withColumn("n_tokens", F.lit(-1))
+    monkeypatch.setattr(token_counts, "FREQUENT", 5)  # so that most pre-tokens are joined
+    counted = token_counts.token_counts(rows, kind)
+    assert counted.columns == ["id", "row", "n_tokens"] and counted.count() == len(ODD_TEXTS) + 3
+    assert {r.id: r.n_tokens for r in counted.collect()} == {
         k: len(library.encode(t or "", add_special_tokens=False)) for k, t in enumerate(ODD_TEXTS)
     }
 
 
 def test_pre_tokens_part_where_the_library_parts_them():
     library = Tokenizer.from_file(os.path.join(folder(), "byte_bpe_50k.json"))
-    counter = token_counts.TokenCounter(library.to_str())
+    counter = token_counts.PreTokenizer(library.to_str())
     for first in range(0, 0xD800, 64):
         text = "".join(f"a{chr(code)}{chr(code)}b " for code in range(first, first + 64))
         expected = [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
