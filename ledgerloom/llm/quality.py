@@ -20,6 +20,7 @@ from ledgerloom.llm.arrays import texts_of
 
 SLOT_BITS = 18
 MAX_TRAINING_TEXTS = 16_000
+PACKED_TEXTS = 500
 EPOCHS = 3
 LEARNING_RATE = 0.5
 SMOOTHING = 1.0
@@ -114,6 +115,13 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], slot_bit
     return weights(np.arange(len(totals))).astype(np.float32)
 
 
+def _packed(vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The same vectors as parts of two large arrays, whose memory goes back to the system when they go."""
+    cuts = np.cumsum([len(slots) for slots, _ in vectors])[:-1]
+    slots, values = (np.concatenate(column) for column in zip(*vectors))
+    return list(zip(np.split(slots.astype(np.int32), cuts), np.split(values, cuts)))
+
+
 def fit(examples: DataFrame, text: str = "text", label: str = "label") -> bytes:
     """Train on labelled texts (label 0 or 1) in one task; returns the weights, a fixed 1 MB.
 
@@ -122,10 +130,10 @@ def fit(examples: DataFrame, text: str = "text", label: str = "label") -> bytes:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = NgramHasher()
         vectors, marks = [], []
         for batch in batches:
-            vectors += [hasher.vector(value or "") for value in batch["text"]]
+            for first in range(0, len(batch), PACKED_TEXTS):
+                vectors += _packed([_hasher().vector(value or "") for value in batch["text"].iloc[first : first + PACKED_TEXTS]])
             marks += [int(mark) for mark in batch["label"]]
         yield pd.DataFrame({"weights": [train(vectors, marks).tobytes()]})
 
