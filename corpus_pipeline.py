@@ -17,24 +17,32 @@ from ledgerloom.sources.tables import read_table
 
 # Part of the tokens that the mixture keeps, so that over-represented sources can give way.
 MIXED_SHARE = 0.8
+# Texts that travel to Python at once.  Whole documents are long, and memory is taken for each batch.
+TEXTS_AT_ONCE = 500
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Let Python workers import the package and read texts in small batches."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    ship_package(spark)
+    _prepare(spark)
     weights = queries.quality_weights(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(quality.score(F.col("text"), weights) >= queries.QUALITY_LIMIT)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    ship_package(spark)
+    _prepare(spark)
     return simhash.drop_near_copies(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal it, in every text."""
-    ship_package(spark)
+    _prepare(spark)
     cleaned = personal_data.without_personal_data(docs, personal_data.revealing_terms(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -49,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every text, and whether they decode to it exactly."""
-    ship_package(spark)
+    _prepare(spark)
     ranks = byte_bpe.read_ranks(spark, queries.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     encoded = docs.withColumn("encoded", byte_bpe.encode_and_verify(F.col("text"), ranks))
     return encoded.select("doc_id", "lang", "source", F.size("encoded.ids").alias("n_tokens"), "encoded.*")
