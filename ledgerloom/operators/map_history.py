@@ -8,7 +8,7 @@ workbook.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.batches import numbered_batches
@@ -41,37 +41,63 @@ def cost_center_map_history(maps: DataFrame) -> DataFrame:
 
 
 def merge_map_into_history(
-    history: DataFrame, batch_map: DataFrame, batch_id: str, previous_batch: str | None
+    history: DataFrame,
+    batch_map: DataFrame,
+    batch_id: str,
+    previous_batch: str | None,
+    next_batch: str | None = None,
+    newest_batch: str | None = None,
 ) -> DataFrame:
-    """Merge one new workbook's map into a stored history.
+    """Merge one workbook's map into a stored history, wherever its name sorts.
 
-    Open rows (those ending at ``previous_batch``) whose cost centre keeps its unit are extended
-    to the new batch; the other open rows stay closed where they are; cost centres that are new
-    or changed start a row.  ``current`` is recomputed against the new batch.
+    ``previous_batch`` and ``next_batch`` are its neighbours among the workbooks merged before, and
+    ``newest_batch`` the last of them all if that isn't this one.  Rows that reach across the workbook
+    are cut there, one part to either side; then it joins the parts with its own unit.  So it doesn't
+    matter in which order workbooks are merged, and merging one again changes nothing.
     """
-    h = history.select("cost_center", "valid_from", "valid_to", "unit")
-    m = batch_map.select(
-        F.col("cost_center").alias("_cc"), F.col("unit").alias("_unit"), F.lit(True).alias("_seen")
+    here, before, after = F.lit(batch_id), F.lit(previous_batch).cast("string"), F.lit(next_batch).cast("string")
+    rows = history.select("cost_center", "valid_from", "valid_to", "unit")
+    starts, ends = F.col("valid_from") < here, F.col("valid_to") > here
+    touched = F.coalesce((starts & (F.col("valid_to") >= before)) | (ends & (F.col("valid_from") <= after)), F.lit(False))
+    touched = touched | ((F.col("valid_from") == here) & (F.col("valid_to") == here))
+
+    def part(which: str) -> Column:
+        return F.max(F.when(F.col("side") == which, F.struct("valid_from", "valid_to", "unit"))).alias(which)
+
+    left = rows.where(touched & starts).withColumns({"valid_to": before, "side": F.lit("left")})
+    right = rows.where(touched & ends).withColumns({"valid_from": after, "side": F.lit("right")})
+    own = batch_map.select("cost_center", here.alias("valid_from"), here.alias("valid_to"), "unit", F.lit("own").alias("side"))
+    parts = left.unionByName(right).unionByName(own).groupBy("cost_center").agg(part("left"), part("own"), part("right"))
+
+    def joins(side: str) -> Column:
+        same = F.col(f"{side}.unit").eqNullSafe(F.col("own.unit"))
+        return F.col("own").isNotNull() & F.col(side).isNotNull() & same
+
+    joined = F.struct(
+        F.when(joins("left"), F.col("left.valid_from")).otherwise(here).alias("valid_from"),
+        F.when(joins("right"), F.col("right.valid_to")).otherwise(here).alias("valid_to"),
+        F.col("own.unit").alias("unit"),
     )
-    if previous_batch is None:
-        open_rows, closed = h.limit(0), h
-    else:
-        open_rows = h.where(F.col("valid_to") == F.lit(previous_batch))
-        closed = h.where(F.col("valid_to") != F.lit(previous_batch))
-    cond = open_rows["cost_center"].eqNullSafe(m["_cc"]) & open_rows["unit"].eqNullSafe(m["_unit"])
-    cont = open_rows.join(m, cond, "left")
-    extended = cont.select(
-        "cost_center",
-        "valid_from",
-        F.when(F.col("_seen"), F.lit(batch_id)).otherwise(F.col("valid_to")).alias("valid_to"),
-        "unit",
+    found = F.array(
+        F.when(F.col("own").isNotNull(), joined), *[F.when(~joins(side), F.col(side)) for side in ("left", "right")]
+    )
+    merged = parts.select("cost_center", F.inline(F.filter(found, lambda row: row.isNotNull())))
+    whole = rows.where(~touched).unionByName(merged)
+    return whole.withColumn("current", F.col("valid_to") == F.lit(newest_batch or batch_id))
+
+
+def merge_actions(merged: DataFrame, stored: DataFrame, batch_id: str) -> DataFrame:
+    """``merged`` with what merging ``batch_id`` did to each row of the ``stored`` history: ``opened``,
+    ``extended`` to it, ``closed`` (no longer current) or ``kept``."""
+    old = stored.select(
+        F.struct("cost_center", "valid_from").alias("_row"), F.col("valid_to").alias("_to"), F.col("current").alias("_current")
     )
-    continued = cont.where(F.col("_seen")).select(F.col("cost_center").alias("_kept"))
-    started = m.join(continued, m["_cc"].eqNullSafe(continued["_kept"]), "left_anti").select(
-        F.col("_cc").alias("cost_center"),
-        F.lit(batch_id).alias("valid_from"),
-        F.lit(batch_id).alias("valid_to"),
-        F.col("_unit").alias("unit"),
+    found = merged.withColumn("_row", F.struct("cost_center", "valid_from")).join(old, "_row", "left")
+    here = F.lit(batch_id)
+    action = (
+        F.when((F.col("valid_from") == here) & F.col("_to").isNull(), "opened")
+        .when((F.col("valid_to") == here) & (F.col("_to") != here), "extended")
+        .when(F.col("_current") & ~F.col("current"), "closed")
+        .otherwise("kept")
     )
-    merged = closed.unionByName(extended).unionByName(started)
-    return merged.withColumn("current", F.col("valid_to") == F.lit(batch_id))
+    return found.select(*merged.columns, action.alias("action"))

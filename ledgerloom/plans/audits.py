@@ -20,7 +20,7 @@ from ledgerloom.operators.joins import row_bound
 from ledgerloom.operators.lookups import cost_center_map as build_cost_center_map
 from ledgerloom.operators.map_history import cost_center_map_history as build_history, merge_map_into_history
 from ledgerloom.plans.context import PostingContext
-from ledgerloom.session import cut_lineage, output_path, source_state_path
+from ledgerloom.session import cut_lineage, source_state_path
 from ledgerloom.sinks.tables import read_or_empty, store_and_read
 from ledgerloom.sources.tables import LandedTables, distinct_lines, read_table
 
@@ -166,15 +166,17 @@ def cost_center_map_history(spark: SparkSession, tables_dir: str, output_dir: st
     """Dated history of every cost centre's unit, kept as stored snapshots.
 
     The first run builds the history of all workbooks in one job.  A newer workbook's map is then
-    merged into the latest snapshot, closing rows whose unit changed.  A workbook that sorts before
-    one already merged can change any row, so the history is built anew.  Snapshots are small (one
-    row per cost centre and unit period) and are never rewritten in place.
+    merged into the latest snapshot, closing rows whose unit changed.  If several workbooks are new, or
+    one sorts before others or has gained rows since, the history is built anew.  Snapshots are small
+    (one row per cost centre and unit period) and are never rewritten in place.
     """
     out = source_state_path(spark, "cost_center_map_history", tables_dir, output_dir)
-    maps = build_cost_center_map(_tables(spark, tables_dir).cost_center_source)
-    merged = read_or_empty(spark, f"{out}/merged", "snapshot int, batch_id string")
+    source = _tables(spark, tables_dir).cost_center_source
+    maps = build_cost_center_map(source)
+    merged = read_or_empty(spark, f"{out}/merged", "snapshot int, batch_id string, rows long")
     latest, newest = merged.agg(F.coalesce(F.max("snapshot"), F.lit(0)), F.max("batch_id")).first()
-    batches = cut_lineage(maps.select("batch_id").distinct().join(merged.select("batch_id"), "batch_id", "left_anti"))
+    sizes = source.groupBy("batch_id").agg(F.count_distinct("row_no").alias("rows"))
+    batches = cut_lineage(sizes.join(merged.select("batch_id", "rows"), ["batch_id", "rows"], "left_anti"))
     arrived, oldest = batches.agg(F.count("*"), F.min("batch_id")).first()
     if arrived or not latest:
         if arrived == 1 and newest is not None and oldest > newest:
@@ -184,7 +186,7 @@ def cost_center_map_history(spark: SparkSession, tables_dir: str, output_dir: st
             history = build_history(maps)
         latest += 1
         history.write.mode("overwrite").parquet(f"{out}/snapshot={latest}")
-        names = batches.select(F.lit(latest).alias("snapshot"), "batch_id")
+        names = batches.select(F.lit(latest).alias("snapshot"), "batch_id", "rows")
         names.coalesce(1).write.mode("append").parquet(f"{out}/merged")
     cols = ["cost_center", "valid_from", "valid_to", "unit", "current"]
     return spark.read.parquet(f"{out}/snapshot={latest}").select(*cols)
@@ -192,7 +194,7 @@ def cost_center_map_history(spark: SparkSession, tables_dir: str, output_dir: st
 
 def line_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every failing check of every landed line; the failing lines are stored as a quarantine."""
-    out = output_path(spark, "line_validation", output_dir)
+    out = source_state_path(spark, "line_validation", tables_dir, output_dir)
     ctx = PostingContext.every(spark, tables_dir)
     checks = None
     for feed in (LEASE, PASS_ON):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.checks import require_mapped
 from ledgerloom.operators.layout import posting_sheet
 from ledgerloom.plans.context import PostingContext
-from ledgerloom.session import output_path
+from ledgerloom.session import source_state_path
 from ledgerloom.sinks.workbooks import export_workbooks, write_workbook_files
 
 
@@ -19,8 +19,8 @@ def posting_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbook_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One posting workbook per invoice, written as files in a folder per feed; the stored
-    manifest names the files of the current run."""
-    out = output_path(spark, "workbook_export", output_dir)
+    """One posting workbook per invoice, written as files in a folder per feed that replace
+    those of the previous run."""
+    out = source_state_path(spark, "workbook_export", tables_dir, output_dir)
     exported = export_workbooks(posting_sheets(spark, tables_dir))
     return write_workbook_files(exported, out)

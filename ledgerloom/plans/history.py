@@ -24,7 +24,7 @@ from ledgerloom.operators.reports import rounding_alerts
 from ledgerloom.operators.totals import account_groups
 from ledgerloom.plans.context import POSTING_INPUTS, PostingContext
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
-from ledgerloom.session import cut_lineage, output_path
+from ledgerloom.session import cut_lineage, source_state_path
 from ledgerloom.sinks.tables import store, store_and_read, write_postings
 
 
@@ -61,7 +61,7 @@ def posting_history(
     The failed batches and feeds are stored first with their missing codes
     (``<out>/failed_batches``); the postings follow (``<out>/postings``).
     """
-    out = output_path(spark, "posting_history", output_dir)
+    out = source_state_path(spark, "posting_history", tables_dir, output_dir)
     ctx = PostingContext.every(spark, tables_dir, rules)
     missing = store_and_read(ctx.missing_codes(), f"{out}/failed_batches")
     failed = missing.select("batch_id", "feed").distinct()
@@ -80,7 +80,7 @@ def posting_history_by_vehicle(
     Stores the failed batches with their missing codes, the rejected lines of the posted batches
     (those without a vehicle included) and the postings by batch.
     """
-    out = output_path(spark, "posting_history_by_vehicle", output_dir)
+    out = source_state_path(spark, "posting_history_by_vehicle", tables_dir, output_dir)
     ctx = PostingContext.every(spark, tables_dir, rules)
     missing = store_and_read(ctx.missing_codes().where(F.col("feed") == PASS_ON), f"{out}/failed_batches")
     failed = missing.select("batch_id", "feed").distinct()

@@ -38,7 +38,7 @@ from ledgerloom.operators.totals import (
 from ledgerloom.plans.context import PostingContext
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.schemas import POSTING_COLUMNS
-from ledgerloom.session import output_path
+from ledgerloom.session import source_state_path
 from ledgerloom.sinks.tables import store, store_and_read, write_postings
 from ledgerloom.sources.batches import latest_batch as latest_listing_row
 from ledgerloom.sources.tables import read_table
@@ -59,7 +59,7 @@ def latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cost_center_map(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the latest batch's cost-centre to unit map (first sheet row wins) and store it,
     replacing the stored map of the previous run."""
-    out = output_path(spark, "cost_center_map", output_dir)
+    out = source_state_path(spark, "cost_center_map", tables_dir, output_dir)
     ctx = PostingContext.latest(spark, tables_dir)
     return store_and_read(build_cost_center_map(ctx.tables.cost_center_source), f"{out}/map")
 
@@ -132,7 +132,7 @@ def mapping_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Latest-batch lines that reach no posting line, with the reason; stored as a table."""
-    out = output_path(spark, "rejected_lines", output_dir)
+    out = source_state_path(spark, "rejected_lines", tables_dir, output_dir)
     return store_and_read(PostingContext.latest(spark, tables_dir).rejected(), f"{out}/rejected")
 
 
@@ -151,7 +151,7 @@ def _post_feeds(
     """Check the feeds' codes before any write (a missing code stops the run, naming every
     missing code), then store the cost-centre map, the postings by feed and invoice, the
     rounding alerts and the rejected lines.  Returns the stored postings."""
-    out = output_path(spark, job, output_dir)
+    out = source_state_path(spark, job, tables_dir, output_dir)
     ctx = PostingContext.latest(spark, tables_dir, posting_date, rules)
     require_mapped(ctx.missing_codes().where(F.col("feed").isin(feeds)).drop("batch_id"))
     if strict:
@@ -225,7 +225,7 @@ def posting_run(
 
 def postings_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The run's postings written split by feed and invoice and read back with their types."""
-    out = output_path(spark, "postings_write", output_dir)
+    out = source_state_path(spark, "postings_write", tables_dir, output_dir)
     ctx = PostingContext.latest(spark, tables_dir)
     missing = ctx.missing_codes()
     require_mapped(missing)

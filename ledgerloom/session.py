@@ -62,8 +62,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def source_state_path(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None = None) -> str:
-    """State folder of a job that remembers what it has processed, one per source folder, so
-    that two sources never share a record."""
+    """Folder of what a job stores for one source folder, so that two sources never share a record or
+    replace each other's results."""
     key = hashlib.sha1(qualified_path(spark, tables_dir).encode()).hexdigest()[:12]
     return output_path(spark, f"{job}/{key}", output_dir)
 

@@ -4,21 +4,17 @@ Each invoice's posting lines form one group (a sheet, so at most one million row
 format); the group is turned into workbook bytes inside a task with Arrow batches, and the files
 are written by the tasks themselves, never through the driver.
 
-Each export run writes into a fresh run folder and then replaces the ``manifest`` table, which
-names the files of the current run.  Files of earlier runs are no longer listed in the manifest;
-they are left where they are for a retention policy to remove, because this library deletes
-nothing it did not create in the same run.
+The files lie in one folder per feed below ``files``.  Like every stored table, Spark's overwrite replaces
+that folder whole, so after a run it holds the files of that run alone.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.session import ship_package
@@ -88,15 +84,15 @@ def _local(path: str) -> str:
 
 
 def write_workbook_files(exported: DataFrame, folder: str) -> DataFrame:
-    """Store the workbooks (``<folder>/workbooks``), write every one to
-    ``<folder>/<run>/<feed>/<file_name>`` from the executors, and store this run's manifest
-    (``<folder>/manifest``) in place of the previous one.  Returns the stored workbooks."""
+    """Store the workbooks (``<folder>/workbooks``) and write their files
+    (``<folder>/files/<feed>/<file_name>``) from the executors in place of the previous run's.
+    Returns the stored workbooks."""
     from ledgerloom.sinks.tables import store_and_read
 
     root = folder.rstrip("/")
     stored = store_and_read(exported, f"{root}/workbooks")
-    run = f"{root}/run-{uuid.uuid4().hex}"
-    base = _local(run)
+    exported.limit(0).select("file_name").write.mode("overwrite").parquet(f"{root}/files")
+    base = _local(f"{root}/files")
 
     def write_partition(rows):
         for r in rows:
@@ -109,12 +105,4 @@ def write_workbook_files(exported: DataFrame, folder: str) -> DataFrame:
             os.replace(tmp, target)
 
     stored.foreachPartition(write_partition)
-    manifest = stored.select(
-        "feed",
-        "invoice_no",
-        "file_name",
-        "rows",
-        F.concat(F.lit(run + "/"), F.col("feed"), F.lit("/"), F.col("file_name")).alias("path"),
-    )
-    manifest.write.mode("overwrite").parquet(f"{root}/manifest")
     return stored

@@ -11,21 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import LEASE_ACCOUNTS, PASS_ON_ACCOUNTS
+from ledgerloom.sources.tables import CSV_OPTIONS
 from ledgerloom.sources.workbooks import headed_rows
 
 MAPPING_SCHEMAS = {"lease_accounts": LEASE_ACCOUNTS, "pass_on_accounts": PASS_ON_ACCOUNTS}
 
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "mode": "FAILFAST",
-    "escape": '"',
-    "enforceSchema": "false",
-}
-
 
 # Sheet headers as the mapping workbooks write them, and the column each one lands as.
 MAPPING_HEADERS = {

@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.schemas import TABLE_SCHEMAS
 
 
+# Headers must name the declared columns in their order; a file with others fails.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+    "mode": "FAILFAST",
+    "escape": '"',
+    "enforceSchema": "false",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read ``<tables_dir>/<name>.<fmt>`` with its declared schema when it has one.
 
@@ -22,7 +35,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     """
     path = f"{tables_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        reader = spark.read.option("header", True)
+        reader = spark.read.options(**CSV_OPTIONS)
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
             reader = reader.schema(schema)

@@ -1,10 +1,15 @@
 """Cost-centre map history: merging workbook by workbook equals the full rebuild."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lookups import cost_center_map
 from ledgerloom.operators.map_history import cost_center_map_history, merge_map_into_history
+from ledgerloom.plans import audits
+from ledgerloom.plans.map_merge import merge_workbook, store_map_history
 from ledgerloom.schemas import COST_CENTER_SOURCE
+from ledgerloom.sinks.versions import VersionedTables
 from ledgerloom.sources.tables import read_table
 from tests.compare import rows_of, same_rows
 
@@ -64,6 +69,49 @@ def test_stored_history_is_merged_month_by_month(spark, small_dir):
     same_rows(rows_of(merged), rows_of(cost_center_map_history(cost_center_map(source))))
 
 
+def test_workbooks_merge_in_any_order_and_again(spark, tmp_path):
+    # Made-up sheets: units that change and return, centres that come and go, null centres and units.
+    chance = random.Random(3)
+    rows = [
+        (f"2024-{month:02}", row, chance.choice([None, 1, 2, 3, 4]), chance.choice([None, 10, 20]), "x")
+        for month in range(1, 8)
+        for row in range(4)
+    ]
+    source = spark.createDataFrame(rows, COST_CENTER_SOURCE)
+    expected = rows_of(cost_center_map_history(cost_center_map(source)))
+    versions = VersionedTables(spark, str(tmp_path / "history"))
+    store_map_history(source.where("batch_id = '2024-04'"), versions)
+    for month in (7, 2, 1, 6, 3, 5, 5, 1, 7):
+        found = merge_workbook(source, f"2024-{month:02}", versions)
+    same_rows(rows_of(found.drop("action")), expected)
+    assert {r["action"] for r in found.collect()} == {"kept"}
+    assert versions.current() == 10 and versions.read("history", 1).count() < len(expected)
+
+
+def test_actions_say_what_a_merge_did(spark, tmp_path):
+    rows = [("2024-01", 1, 1, 10, ""), ("2024-01", 2, 2, 20, ""), ("2024-01", 3, 3, 30, ""), ("2024-02", 1, 1, 10, ""), ("2024-02", 2, 2, 21, "")]
+    source = spark.createDataFrame(rows, COST_CENTER_SOURCE)
+    versions = VersionedTables(spark, str(tmp_path / "history"))
+    store_map_history(source.where("batch_id = '2024-01'"), versions)
+    assert {tuple(r) for r in merge_workbook(source, "2024-02", versions).collect()} == {
+        (1, "2024-01", "2024-02", 10, True, "extended"),
+        (2, "2024-01", "2024-01", 20, False, "closed"),
+        (2, "2024-02", "2024-02", 21, True, "opened"),
+        (3, "2024-01", "2024-01", 30, False, "closed"),
+    }
+
+
+def test_a_sheet_that_arrives_in_two_halves_counts_whole(spark, small_dir, tmp_path):
+    source = read_table(spark, small_dir, "cost_center_source")
+    for name in ("lease_accounts", "pass_on_accounts", "lease_lines", "pass_on_lines", "data_files"):
+        read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    for half in (0, 1):
+        source.where(F.col("row_no") % 2 == half).write.mode("append").parquet(f"{tmp_path}/in/cost_center_source.parquet")
+        found = audits.cost_center_map_history(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        found.count()
+    same_rows(rows_of(found), rows_of(cost_center_map_history(cost_center_map(source))))
+
+
 def test_a_late_workbook_rebuilds_the_history(spark, small_dir):
     import tempfile
 

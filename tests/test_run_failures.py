@@ -7,6 +7,7 @@ import pytest
 
 from ledgerloom.operators.checks import UnmappedCodesError
 from ledgerloom.plans import monthly
+from ledgerloom.session import source_state_path
 
 
 @pytest.mark.parametrize("job", ["lease_postings", "posting_run"])
@@ -24,4 +25,5 @@ def test_pass_on_run_is_not_stopped_by_lease_codes(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     postings = monthly.pass_on_postings(spark, odd, output_dir=out)
     assert postings.count() > 0
-    assert sorted(os.listdir(f"{out}/pass_on_postings")) == ["cost_center_map", "postings", "rejected_lines", "rounding_alerts"]
+    stored = os.listdir(source_state_path(spark, "pass_on_postings", odd, out))
+    assert sorted(stored) == ["cost_center_map", "postings", "rejected_lines", "rounding_alerts"]

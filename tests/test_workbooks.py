@@ -1,11 +1,15 @@
 """Workbook codec and per-invoice export: exact round trips."""
 
+import io
+import os
 import tempfile
+import zipfile
 from decimal import Decimal
 
 from ledgerloom.plans import exports
 from ledgerloom.plans.monthly_sql import POSTING_SHEETS_SQL
 from ledgerloom.schemas import SHEET_HEADERS
+from ledgerloom.sinks.workbooks import EXPORTED, write_workbook_files
 from ledgerloom.sources import xlsx
 from tests.compare import assert_matches_sql, rows_of, same_rows
 from tests.conftest import duck_for
@@ -52,3 +56,28 @@ def test_exported_workbooks_read_back_as_the_sheets(spark, small_dir):
             got.append((r["feed"], r["invoice_no"], line_no, *values))
     # Sheet cells hold numbers as numbers: compare the read-back values with the typed rows.
     same_rows(got, expected)
+
+
+def test_rows_without_a_number_count_from_the_one_before():
+    content = xlsx.write_workbook([("S", [(1, ["a"]), (2, ["b"]), (3, ["b"]), (7, ["c"]), (8, ["d"])])])
+    with zipfile.ZipFile(io.BytesIO(content)) as whole:
+        parts = {name: whole.read(name) for name in whole.namelist()}
+    sheet = parts["xl/worksheets/sheet1.xml"].decode()
+    for row in (1, 2, 3, 8):
+        sheet = sheet.replace(f'<row r="{row}">', "<row>")
+    parts["xl/worksheets/sheet1.xml"] = sheet.encode()
+    changed = io.BytesIO()
+    with zipfile.ZipFile(changed, "w") as whole:
+        for name, part in parts.items():
+            whole.writestr(name, part)
+    assert list(xlsx.read_sheet(changed.getvalue())) == [(1, ["a"]), (2, ["b"]), (3, ["b"]), (7, ["c"]), (8, ["d"])]
+
+
+def test_a_second_export_leaves_only_its_own_files(spark, tmp_path):
+    def exported(*invoices):
+        rows = [("lease", n, f"{n}.xlsx", 1, b"x") for n in invoices]
+        write_workbook_files(spark.createDataFrame(rows, EXPORTED), str(tmp_path))
+        return sorted(os.listdir(tmp_path / "files" / "lease"))
+
+    assert exported(1, 2) == ["1.xlsx", "2.xlsx"]
+    assert exported(2, 3) == ["2.xlsx", "3.xlsx"]
