@@ -101,7 +101,7 @@ def post_new_batches(
 
 
 def stored_postings(spark: SparkSession, state: str) -> DataFrame:
-    """All postings but those of feeds that fail by now, as when late rows bring an unmapped code."""
+    """All postings but those of feeds that fail by now, as when late rows hold an unmapped code."""
     failed = read_or_empty(spark, f"{state}/failed_batches", FAILED).select("batch_id", "feed").distinct()
     postings = read_or_empty(spark, f"{state}/postings", HISTORY)
     return postings.join(bounded_broadcast(failed, row_bound(failed)), ["batch_id", "feed"], "left_anti")
