@@ -57,10 +57,16 @@ def share_among_siblings(children: DataFrame, parent: list[str]) -> DataFrame:
 def leaf_budgets(
     leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float, max_epochs: int
 ) -> DataFrame:
-    """The leaves (``levels`` and ``tokens``) with the ``budget`` that each may spend."""
-    shared = None
+    """The leaves (``levels`` and ``tokens``) with the ``budget`` that each may spend.
+
+    Leaves below a weight of 0 add nothing to what their branch can spend, so its shortage goes on."""
+    shared, usable = None, F.lit(True)
+    for level in levels:
+        usable = usable & (_weight(F.col(level), weights.get(level, {})) > 0)
     for depth in range(1, len(levels) + 1):
-        nodes = leaves.groupBy(*levels[:depth]).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
+        nodes = leaves.groupBy(*levels[:depth]).agg(
+            (F.sum(F.when(usable, F.col("tokens")).otherwise(0)) * float(max_epochs)).alias("capacity")
+        )
         nodes = nodes.withColumn("weight", _weight(F.col(levels[depth - 1]), weights.get(levels[depth - 1], {})))
         above = levels[: depth - 1]
         nodes = nodes.join(shared.select(*above, "budget"), above) if above else nodes.withColumn("budget", F.lit(float(budget)))

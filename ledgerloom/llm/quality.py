@@ -153,7 +153,7 @@ def training_sample(
         .orderBy(F.xxhash64("chosen_id"), "chosen_id", "label")
         .limit(max_texts)
     )
-    return docs.join(F.broadcast(chosen), docs[id_column] == chosen["chosen_id"]).select(docs["text"], "label")
+    return docs.join(F.broadcast(chosen), docs[id_column] == chosen["chosen_id"]).select(docs["text"], chosen["label"])
 
 
 def score(text: Column, weights: bytes) -> Column:

@@ -21,6 +21,11 @@ def test_a_shortage_goes_to_siblings_before_the_level_above(spark):
     assert budgets(spark, leaves, {"a": {"x": 1, "y": 0}}, 200, 2) == {("x", "p"): 20, ("x", "q"): 40, ("y", "r"): 0}
 
 
+def test_a_branch_that_may_not_be_used_passes_its_share_on(spark):
+    leaves = [("x", "p", 1000), ("x", "q", 10), ("y", "r", 500)]
+    assert budgets(spark, leaves, {"b": {"p": 0, "q": 1, "r": 1}}, 200) == {("x", "p"): 0, ("x", "q"): 10, ("y", "r"): 190}
+
+
 def test_leaves_fill_their_budget_over_whole_and_partial_epochs(spark):
     rows = [(k, "word " * (1 + k % 7), "big" if k % 3 else "small") for k in range(600)] + [(None, None, None), (7, "", "small")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

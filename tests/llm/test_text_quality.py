@@ -36,3 +36,10 @@ def test_without_examples_every_score_is_one_half(spark):
 def test_a_word_hashes_alike_at_any_place():
     hasher = quality.NgramHasher()
     assert hasher.slots("alpha")[0] == hasher.slots("beta, gamma alpha")[3]
+
+
+def test_a_label_column_of_the_documents_is_not_the_label_learned(spark):
+    docs = spark.createDataFrame([(1, "good text", "x"), (2, "bad", "y")], "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    sample = quality.training_sample(docs, labels, "doc_id", "quality")
+    assert {tuple(r) for r in sample.collect()} == {("good text", 1), ("bad", 0)}
