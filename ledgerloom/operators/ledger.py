@@ -14,15 +14,30 @@ def _with_month(postings: DataFrame) -> DataFrame:
     return postings.withColumn("month", batch_month("batch_id"))
 
 
+SUM_KEYS = ["batch_id", "feed", "is_balancing", "segment", "account", "process", "unit", "tax_code"]
+
+
+def posting_sums(rows: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Sums from which the reports on accounts and units can be made without the postings.
+
+    ``rows`` are postings, or sums made before together with entries that change them, each with its
+    number of ``lines`` (-1 for a line taken back).  Sums that no line is left in go."""
+    rows = rows if "lines" in rows.columns else rows.withColumn("lines", F.lit(1))
+    amounts = {"net": rules.net_type, "tax": "decimal(28,2)", "gross": rules.net_type}
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.items()]
+    return rows.groupBy(*SUM_KEYS).agg(F.sum("lines").alias("lines"), *sums).where("lines <> 0")
+
+
 def monthly_account_ledger(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Lines and sums per month, segment, account, process, unit and tax code, balancing lines
-    included and both feeds added together."""
+    included and both feeds added together.  ``postings`` may also be sums of them (``posting_sums``)."""
     nt = rules.net_type
+    lines = F.sum("lines") if "lines" in postings.columns else F.count(F.lit(1))
     return (
         _with_month(postings)
         .groupBy("month", "segment", "account", "process", "unit", "tax_code")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            lines.alias("lines"),
             F.sum("net").cast(nt).alias("net"),
             F.sum("tax").cast("decimal(28,2)").alias("tax"),
             F.sum("gross").cast(nt).alias("gross"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import is_prepaid
-from ledgerloom.functions.money import sum_or_zero
+from ledgerloom.functions.money import net_from_vat, sum_or_zero
 from ledgerloom.functions.text import strip_code
 from ledgerloom.operators.feeds import LEASE_FEED, PASS_ON_BY_VEHICLE_FEED, PASS_ON_FEED, FeedSpec
 from ledgerloom.operators.joins import bounded_broadcast
@@ -104,6 +104,17 @@ def account_groups(
     a sum of per-charge sums is the sum of the lines.  Partial aggregation runs before the
     shuffle, so a very large invoice or cost centre is combined on the map side.
     """
+    j = _lines_on_accounts(spec, lines_with_units, accounts, posting_date, accounts_row_bound, rules, further_keys)
+    return j.groupBy("batch_id", *further_keys, *spec.group_keys).agg(
+        sum_or_zero("amount").alias("amount"), sum_or_zero("vat").alias("vat")
+    )
+
+
+def _lines_on_accounts(
+    spec: FeedSpec, lines_with_units: DataFrame, accounts: DataFrame, posting_date, bound, rules, further: tuple[str, ...], counted: bool = False
+) -> DataFrame:
+    """Lines with the keys of each account group that their code leads to.  With ``counted``, mapping rows
+    that lead to the same group give one row and their number as ``copies``."""
     if spec.accrues:
         x = lease_charge_lines(lines_with_units, posting_date)
         a = normalized_lease_accounts(accounts)
@@ -112,11 +123,38 @@ def account_groups(
         a = accounts.select("charge_code", *spec.account_fields)
     code_col = "code" if spec.accrues else "charge_code"
     x = x.where(_all_not_null(spec.charge_keys)).select(
-        "batch_id", *further_keys, code_col, *[k for k in spec.group_keys if k not in spec.account_fields], "amount", "vat"
+        "batch_id", *further, code_col, *[k for k in spec.group_keys if k not in spec.account_fields], "amount", "vat"
     )
     a = a.where(_all_not_null(spec.account_fields)).withColumnRenamed("charge_code", "_map_code")
-    a = bounded_broadcast(a, accounts_row_bound, rules)
-    j = x.join(a, x[code_col] == a["_map_code"], "inner")
-    return j.groupBy("batch_id", *further_keys, *spec.group_keys).agg(
-        sum_or_zero("amount").alias("amount"), sum_or_zero("vat").alias("vat")
+    if counted:
+        a = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("copies"))
+    a = bounded_broadcast(a, bound, rules)
+    return x.join(a, x[code_col] == a["_map_code"], "inner")
+
+
+def traced_lines(
+    spec: FeedSpec,
+    lines_with_units: DataFrame,
+    numbered: DataFrame,
+    accounts: DataFrame,
+    posting_date: Column | dt.date | str,
+    accounts_row_bound: int | None = None,
+    rules: PostingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each posting line of ``numbered`` with every landed line it sums: the line's ``row_no``, its share of
+    the sums and of the invoice's rounding difference.
+
+    The lines meet the numbered groups in a shuffled join on the group's keys, so an invoice or a group
+    with very many lines is split by adaptive execution instead of being sorted in one task."""
+    lines = _lines_on_accounts(spec, lines_with_units, accounts, posting_date, accounts_row_bound, rules, ("row_no",), True)
+    keys = ["batch_id", *spec.group_keys]
+    own = {name: (F.coalesce(name, F.lit(0)) * F.col("copies")).cast("decimal(28,2)") for name in ("amount", "vat")}
+    difference = F.col("amount") - net_from_vat("amount", "vat", "vat_code", rules)
+    return (
+        lines.withColumns(own)
+        .join(numbered.select(*keys, "line_no"), keys)
+        .select(
+            "batch_id", F.lit(spec.name).alias("feed"), "invoice_no", "line_no", "row_no", "copies", "amount", "vat",
+            difference.cast(rules.net_type).alias("difference"),
+        )
     )

@@ -21,7 +21,7 @@ from ledgerloom.operators.feeds import LEASE, PASS_ON
 from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.operators.lookups import cost_center_map
 from ledgerloom.operators.reports import rounding_alerts
-from ledgerloom.operators.totals import account_groups
+from ledgerloom.operators.totals import account_groups, traced_lines
 from ledgerloom.plans.context import POSTING_INPUTS, PostingContext
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.session import cut_lineage, source_state_path
@@ -159,3 +159,22 @@ def restated_unit_costs(spark: SparkSession, tables_dir: str, rules: PostingRule
         groups = account_groups(spec, both, ctx.accounts(feed), ctx.date_col, bound, rules, ("restated",))
         costs.append(_costs(groups, rules, "restated"))
     return ledger.restated_unit_costs(costs[0].unionByName(costs[1]), rules)
+
+
+def posting_audit_trail(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Every posting line of the year, balancing lines left out, with the workbook rows it sums."""
+    ctx = PostingContext.every(spark, tables_dir, rules)
+    ctx = ctx.without_batches(failed_feeds(ctx))
+    traced = [
+        traced_lines(
+            ctx.spec(feed),
+            ctx.lines_with_units(feed, POSTING_INPUTS[feed]),
+            ctx.numbered(feed),
+            ctx.accounts(feed),
+            ctx.date_col,
+            ctx.accounts_bound(feed),
+            rules,
+        )
+        for feed in (LEASE, PASS_ON)
+    ]
+    return traced[0].unionByName(traced[1])

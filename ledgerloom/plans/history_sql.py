@@ -247,3 +247,43 @@ WITH both_versions AS (
 SELECT unit, month, CAST(sum(posted) AS DECIMAL(28,6)) AS posted_net, CAST(sum(restated) AS DECIMAL(28,6)) AS restated_net,
        CAST(sum(restated) - sum(posted) AS DECIMAL(28,6)) AS change
 FROM both_versions GROUP BY 1, 2"""
+
+
+def _traced(feed: str, lines: str, code: str, accounts: str, fields: str, keys: str, prepaid: str) -> str:
+    """Posting lines of a feed with the landed lines they sum."""
+    return f"""
+  SELECT n.batch_id, '{feed}' AS feed, n.invoice_no, CAST(n.line_no AS INTEGER) AS line_no, l.row_no, a.copies,
+         CAST(coalesce(l.amount, 0) * a.copies AS DECIMAL(28,2)) AS amount, CAST(coalesce(l.vat, 0) * a.copies AS DECIMAL(28,2)) AS vat, l.vat_code
+  FROM {lines} l
+  JOIN (SELECT charge_code, {fields}, count(*) AS copies FROM {accounts} GROUP BY ALL) a ON a.charge_code = {code}
+  JOIN {feed}_num n USING ({keys}, {fields})
+  WHERE {prepaid}"""
+
+
+_ACCOUNT_FIELDS = "account, account_name, process, process_name, account_text"
+POSTING_AUDIT_TRAIL_SQL = f"""{_HISTORY_CTES},
+traced AS ({_traced(
+    "lease", "llu", STRIP.format(col="l.charge_code"), "la", _ACCOUNT_FIELDS, "batch_id, invoice_no, unit, vat_code, customer_no",
+    "n.prepaid = coalesce(substr(l.period, 1, 6) = strftime(l.d + INTERVAL 1 MONTH, '%Y%m'), false)")}
+  UNION ALL {_traced(
+    "pass_on", "plu", "l.charge_code", "pass_on_accounts", "charge_desc, " + _ACCOUNT_FIELDS,
+    "batch_id, invoice_no, unit, vat_code, customer_no", "true")})
+SELECT * EXCLUDE (vat_code),
+       CAST(amount AS DECIMAL(28,6))
+         - CAST(CASE vat_code WHEN 2 THEN vat * 4 WHEN 4 THEN vat / 0.12 ELSE amount END AS DECIMAL(28,6)) AS difference
+FROM traced"""
+
+POSTING_RUN_VERSIONS_SQL = f"""
+WITH unmapped AS (WITH {_EVERY} SELECT DISTINCT batch_id FROM failed),
+runs AS (
+  SELECT batch_id, u.batch_id IS NULL AS good
+  FROM (SELECT batch_id FROM lease_lines UNION SELECT batch_id FROM pass_on_lines) LEFT JOIN unmapped u USING (batch_id)),
+numbered AS (
+  SELECT batch_id, CASE WHEN good THEN CAST(sum(good::INTEGER) OVER w AS INTEGER) END AS version,
+         max(CASE WHEN good THEN batch_id END) OVER w AS current_batch
+  FROM runs WINDOW w AS (ORDER BY batch_id))
+SELECT batch_id, version, current_batch, count(DISTINCT (feed, invoice_no)) FILTER (feed IS NOT NULL) AS invoices, count(feed) AS lines,
+       CAST(coalesce(sum(net), 0) AS DECIMAL(28,6)) AS net, CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS tax
+FROM numbered LEFT JOIN (
+  SELECT * FROM ({POSTING_HISTORY_SQL}) WHERE batch_id NOT IN (SELECT batch_id FROM unmapped)) p USING (batch_id)
+GROUP BY ALL"""

@@ -117,3 +117,19 @@ def incremental_posting(
     state = state_folder(spark, tables_dir, output_dir)
     post_new_batches(LandedTables.load(spark, tables_dir), state, rules)
     return stored_postings(spark, state)
+
+
+def post_failed_workbooks(
+    tables: LandedTables, completed: LandedTables, state: str, rules: PostingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Post the workbooks that the mappings of ``tables`` let fail, now that ``completed`` holds their codes.
+
+    Both hold the same lines.  What could be posted before is posted first, unless the record has it, and
+    stays untouched.  Each late workbook keeps its own month and cost-centre sheet.  Returns the late
+    postings only; codes that are still missing are in ``failed_batches``.
+    """
+    failed = cut_lineage(PostingContext(tables, rules=rules).missing_codes().select("batch_id", "feed").distinct())
+    post_new_batches(tables, state, rules, post_grown=True)
+    post_new_batches(completed, state, rules, post_grown=True)
+    late = bounded_broadcast(failed, row_bound(failed), rules)
+    return stored_postings(failed.sparkSession, state).join(late, ["batch_id", "feed"], "left_semi")
