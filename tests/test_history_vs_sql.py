@@ -17,6 +17,7 @@ CASES = [
     ("recognized_unit_costs", sql.RECOGNIZED_UNIT_COSTS_SQL),
     ("restated_unit_costs", sql.RESTATED_UNIT_COSTS_SQL),
     ("posting_control_totals", sql.POSTING_CONTROL_TOTALS_SQL),
+    ("posting_audit_trail", sql.POSTING_AUDIT_TRAIL_SQL),
 ]
 
 
