@@ -88,9 +88,10 @@ def mixture(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    epoch_column: str = "epoch",
 ) -> DataFrame:
-    """The documents that fill a budget of ``budget_share`` of all tokens, one row for each ``epoch``
-    a document is part of; all its columns come along.
+    """The documents that fill a budget of ``budget_share`` of all tokens, one row for each epoch
+    a document is part of; all its columns come along.  ``epoch_column`` is added, or replaced.
 
     ``levels`` names the tree's levels from the top, each with its value for a document.
     ``weights`` gives target weights by level and value; other values, null included, get the least
@@ -135,6 +136,6 @@ def mixture(
         bounded_broadcast(plan.withColumnsRenamed({"epochs": "_epochs", "end": "_end"}), n_leaves), names
     )
     repeated = chosen.withColumn("_copies", copies).where("_copies > 0")
-    return repeated.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop(
+    return repeated.withColumn(epoch_column, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop(
         *names, "_epochs", "_end", "_copies"
     )

@@ -215,21 +215,39 @@ def simhash_components(
     prints = cut_lineage(
         docs.select(F.col(f"`{id_column}`").alias("doc_id"), fingerprint(F.col(f"`{text_column}`"), shingle_words).alias("print"))
     )
-    distinct = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    named = _first_of_components(prints, F.col("doc_id"), max_bits)
+    return prints.join(named, "print").select("doc_id", "print", F.col("first").alias("component_id"))
+
+
+def _first_of_components(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """``(print, first)`` for each distinct fingerprint: the least ``order`` in its component."""
+    distinct = cut_lineage(prints.groupBy("print").agg(F.min(order).alias("first")))
     roots = component_roots(fingerprint_links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
-    named = cut_lineage(join_by_key(rooted, smallest, "root", distinct.count()).select("print", "component_id"))
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("members"))
+    return cut_lineage(join_by_key(rooted.drop("first"), smallest, "root", distinct.count()).select("print", "first"))
 
 
 def drop_near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """The documents without those that a smaller id's text is linked to: one of each group stays.
+    """One document of each group of linked texts: the one with the smallest id.
 
-    All columns stay as they are.  Rows without an id can't be told apart and stay.
+    All columns stay as they are.  Rows that share an id are told apart by their texts, so a text of its own
+    is never lost; of rows that repeat both id and text any one stays.  Rows without an id come last.
     """
-    found = simhash_components(docs, id_column, text_column, shingle_words, max_bits)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies.hint("shuffle_hash"), docs[id_column] == copies["copy_id"], "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    text_key = F.xxhash64(docs[f"`{text_column}`"])
+    texts = docs.select(
+        docs[f"`{id_column}`"].alias("doc_id"), text_key.alias("text_key"), fingerprint(F.col(f"`{text_column}`"), shingle_words).alias("print")
+    )
+    texts = cut_lineage(texts.groupBy("doc_id", "text_key", "print").agg(F.count("*").alias("rows")))
+    placed = texts.join(_first_of_components(texts, row, max_bits), "print").withColumn("stays", row == F.col("first"))
+    settled = cut_lineage(placed.where("not stays or rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "stays"))
+
+    same = docs[f"`{id_column}`"].eqNullSafe(settled["_id"]) & (text_key == settled["_text"])
+    kept = docs.join(settled.hint("shuffle_hash"), same, "left_anti")
+    repeated = settled.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated.hint("shuffle_hash"), same, "left_semi").dropDuplicates([id_column, text_column]))
