@@ -51,11 +51,12 @@ def resent_invoice_lines(lines: DataFrame) -> DataFrame:
     seen in two or more workbooks are kept, stored, and joined back: as a broadcast while they are
     few, and beyond that in a shuffled join whose very common contents Spark splits.
     """
-    keyed = lines.join(numbered_batches(lines), "batch_id").withColumn("_content", F.struct(*LEASE_CONTENT))
+    positions = numbered_batches(lines)
+    keyed = lines.join(positions, "batch_id").withColumn("_content", F.struct(*LEASE_CONTENT))
     spans = keyed.groupBy("_content").agg(F.min("batch_pos").alias("_first"), F.max("batch_pos").alias("_last"))
     repeated = cut_lineage(spans.where("_first < _last").select("_content", "_first"))
     later = keyed.join(bounded_broadcast(repeated, row_bound(repeated)), "_content").where("_first < batch_pos")
-    names = numbered_batches(lines).select(F.col("batch_id").alias("first_batch"), F.col("batch_pos").alias("_first"))
+    names = positions.select(F.col("batch_id").alias("first_batch"), F.col("batch_pos").alias("_first"))
     return later.join(names, "_first").select("batch_id", "row_no", "invoice_no", "first_batch", "amount")
 
 
