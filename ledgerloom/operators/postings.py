@@ -28,7 +28,8 @@ from ledgerloom.schemas import POSTING_COLUMNS
 INVOICE = ["batch_id", "invoice_no"]
 
 
-def _order_cols(spec: FeedSpec) -> list[Column]:
+def line_order(spec: FeedSpec) -> list[Column]:
+    """The feed's order of posting lines within an invoice, as sort columns."""
     cols = []
     for name in spec.line_order:
         if name.startswith("-"):
@@ -44,7 +45,7 @@ def numbered_groups(
     rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Account groups with ``line_no``, the invoice head and the invoice totals attached."""
-    ordered = Window.partitionBy(*INVOICE).orderBy(*_order_cols(spec))
+    ordered = Window.partitionBy(*INVOICE).orderBy(*line_order(spec))
     whole = Window.partitionBy(*INVOICE)
     net = net_from_vat("amount", "vat", "vat_code", rules)
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from ledgerloom.functions.calendar import batch_posting_date
 from ledgerloom.operators.checks import mapping_check, rejected_lines, with_reject_reason
 from ledgerloom.operators.feeds import LEASE, LEASE_FEED, PASS_ON, PASS_ON_BY_VEHICLE_FEED, PASS_ON_FEED, FeedSpec
 from ledgerloom.operators.joins import bounded_broadcast, row_bound
+from ledgerloom.operators.large_invoices import numbered_by_size
 from ledgerloom.operators.lookups import attach_units, cost_center_map
 from ledgerloom.operators.postings import numbered_groups, posting_lines
 from ledgerloom.operators.strict import strict_problems
@@ -115,17 +116,19 @@ class PostingContext:
 
     @cached_property
     def _bounds(self) -> dict[str, int]:
-        """Row counts of the three dimension sources, in one job: the cost-centre sheet rows
-        bound the map, the mapping rows bound the account lookups."""
+        """Row counts of the sources, in one job: the cost-centre sheet rows bound the map, the
+        mapping rows the account lookups, and the lines of a feed its largest invoice."""
         source = self.stored_map if self.stored_map is not None else self.tables.cost_center_source
-        parts = [
-            source.select(F.lit("map").alias("k")),
-            self.tables.lease_accounts.select(F.lit(LEASE).alias("k")),
-            self.tables.pass_on_accounts.select(F.lit(PASS_ON).alias("k")),
-        ]
-        counted = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("k").count().collect()
-        found = {r["k"]: r["count"] for r in counted}
-        return {k: found.get(k, 0) for k in ("map", LEASE, PASS_ON)}
+        sources = {
+            "map": source,
+            LEASE: self.tables.lease_accounts,
+            PASS_ON: self.tables.pass_on_accounts,
+            f"{LEASE}_lines": self.tables.lease_lines,
+            f"{PASS_ON}_lines": self.tables.pass_on_lines,
+        }
+        named = [rows.select(F.lit(name).alias("k")) for name, rows in sources.items()]
+        found = {r["k"]: r["count"] for r in reduce(DataFrame.unionByName, named).groupBy("k").count().collect()}
+        return {name: found.get(name, 0) for name in sources}
 
     def accounts_bound(self, feed: str) -> int:
         return self._bounds[feed]
@@ -171,7 +174,11 @@ class PostingContext:
         )
 
     def numbered(self, feed: str, by_vehicle: bool = False) -> DataFrame:
-        return numbered_groups(self.groups(feed, by_vehicle), self.spec(feed, by_vehicle), self.rules)
+        groups, spec = self.groups(feed, by_vehicle), self.spec(feed, by_vehicle)
+        if self._bounds[f"{feed}_lines"] <= self.rules.max_invoice_rows:
+            return numbered_groups(groups, spec, self.rules)
+        lines = self.tables.lease_lines if feed == LEASE else self.tables.pass_on_lines
+        return numbered_by_size(groups, lines, spec, self.rules)
 
     def postings(self, feed: str, by_vehicle: bool = False) -> DataFrame:
         spec = self.spec(feed, by_vehicle)

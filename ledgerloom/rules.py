@@ -36,6 +36,8 @@ class PostingRules:
     balancing_suffix: str = "Ørediff"
     # Largest dimension (in rows) that is shipped to every executor as a broadcast.
     max_broadcast_rows: int = 2_000_000
+    # Most lines of an invoice whose posting lines one task numbers; larger invoices are spread over tasks.
+    max_invoice_rows: int = 2_000_000
     # Day of the month used as posting date when it is derived from a batch name.
     posting_day: int = 15
 
