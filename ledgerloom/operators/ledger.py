@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import batch_month
+from ledgerloom.functions.money import sum_or_zero
 from ledgerloom.operators.feeds import LEASE, PASS_ON
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 
@@ -110,35 +111,26 @@ def customer_segment_totals(postings: DataFrame, rules: PostingRules = DEFAULT_R
     )
 
 
-def posting_control_totals(
-    lease_lines: DataFrame,
-    pass_on_lines: DataFrame,
-    rejected: DataFrame,
-    postings: DataFrame,
-    rules: PostingRules = DEFAULT_RULES,
-) -> DataFrame:
+def posting_control_totals(lines: DataFrame, postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Per batch and feed: landed lines and kroner, and for posted feeds the rejected lines,
-    posted invoices, net and tax, tying the input to the postings."""
+    posted invoices, net and tax, tying the input to the postings.
+
+    ``lines`` are the landed lines of both feeds with ``feed``, ``amount`` and the ``reason`` that keeps
+    a line from being posted, null if none does."""
     nt = rules.net_type
-    inputs = (
-        lease_lines.select("batch_id", F.lit(LEASE).alias("feed"), "amount")
-        .unionByName(pass_on_lines.select("batch_id", F.lit(PASS_ON).alias("feed"), "amount"))
-        .groupBy("batch_id", "feed")
-        .agg(
-            F.count(F.lit(1)).alias("input_lines"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("input_amount"),
-        )
+    rejected = F.col("reason").isNotNull()
+    inputs = lines.groupBy("batch_id", "feed").agg(
+        F.count(F.lit(1)).alias("input_lines"),
+        sum_or_zero("amount").cast("decimal(28,2)").alias("input_amount"),
+        F.count_if(rejected).alias("rejected_lines"),
+        sum_or_zero(F.when(rejected, F.col("amount"))).cast("decimal(28,2)").alias("rejected_amount"),
     )
     posted = postings.groupBy("batch_id", "feed").agg(
         F.count_distinct("invoice_no").alias("invoices"),
         F.sum("net").cast(nt).alias("net"),
         F.sum("tax").cast("decimal(28,2)").alias("tax"),
     )
-    rej = rejected.groupBy("batch_id", "feed").agg(
-        F.count(F.lit(1)).alias("rejected_lines"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("rejected_amount"),
-    )
-    j = inputs.join(posted, ["batch_id", "feed"], "left").join(rej, ["batch_id", "feed"], "left")
+    j = inputs.join(posted, ["batch_id", "feed"], "left")
     is_posted = F.col("invoices").isNotNull()
     return j.select(
         "batch_id",
@@ -146,8 +138,8 @@ def posting_control_totals(
         "input_lines",
         "input_amount",
         is_posted.alias("posted"),
-        F.when(is_posted, F.coalesce("rejected_lines", F.lit(0))).cast("bigint").alias("rejected_lines"),
-        F.when(is_posted, F.coalesce("rejected_amount", F.lit(0))).cast("decimal(28,2)").alias("rejected_amount"),
+        F.when(is_posted, F.col("rejected_lines")).alias("rejected_lines"),
+        F.when(is_posted, F.col("rejected_amount")).alias("rejected_amount"),
         F.col("invoices").cast("bigint").alias("invoices"),
         "net",
         "tax",

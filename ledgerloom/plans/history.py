@@ -22,7 +22,7 @@ from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.operators.lookups import cost_center_map
 from ledgerloom.operators.reports import rounding_alerts
 from ledgerloom.operators.totals import account_groups, traced_lines
-from ledgerloom.plans.context import POSTING_INPUTS, PostingContext
+from ledgerloom.plans.context import POSTING_INPUTS, REJECT_INPUTS, PostingContext
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.session import cut_lineage, source_state_path
 from ledgerloom.sinks.tables import store, store_and_read, write_postings
@@ -118,9 +118,11 @@ def customer_segment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posting_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch and feed, landed lines tied to rejected lines and postings."""
     ctx = PostingContext.every(spark, tables_dir)
-    return ledger.posting_control_totals(
-        ctx.lines(LEASE, ["amount"]), ctx.lines(PASS_ON, ["amount"]), ctx.rejected(), postings_of_every_batch(ctx)
-    )
+    lines = [
+        ctx.checked_lines(feed, REJECT_INPUTS).select("batch_id", F.lit(feed).alias("feed"), "amount", "reason")
+        for feed in (LEASE, PASS_ON)
+    ]
+    return ledger.posting_control_totals(lines[0].unionByName(lines[1]), postings_of_every_batch(ctx))
 
 
 def _costs(groups: DataFrame, rules: PostingRules, *columns: str) -> DataFrame:
