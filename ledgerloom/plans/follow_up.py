@@ -5,9 +5,12 @@ Neither changes what was posted.  They give the postings, or the amounts, to add
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import sum_or_zero
 from ledgerloom.operators.corrections import doubled_lines, ledger_differences, next_sheets_with_unit
 from ledgerloom.operators.feeds import LEASE, PASS_ON
 from ledgerloom.operators.joins import bounded_broadcast, row_bound
@@ -23,6 +26,16 @@ from ledgerloom.sources.batches import numbered_batches
 CONTENT = {LEASE: LEASE_CONTENT, PASS_ON: [c for c in LEASE_CONTENT if c != "period"]}
 
 
+def held_lines(posted: PostingContext, feed: str) -> DataFrame:
+    """Lines dropped for want of a unit, with the first later workbook (``next_batch``) whose
+    cost-centre sheet gives their cost centre one, null if none does."""
+    held = cut_lineage(posted.checked_lines(feed, POSTING_INPUTS[feed]).where("reason = 'no_unit'").drop("unit", "reason"))
+    found = cut_lineage(next_sheets_with_unit(held, posted.cc_map))
+    names = found.select(F.struct("batch_id", "cost_center").alias("_place"), "next_batch")
+    names = bounded_broadcast(names, row_bound(found), posted.rules)
+    return held.withColumn("_place", F.struct("batch_id", "cost_center")).join(names, "_place").drop("_place")
+
+
 def catch_up_postings(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: PostingRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -37,13 +50,8 @@ def catch_up_postings(
     posted = ctx.without_batches(failed_feeds(ctx))
     moved, waiting = {}, None
     for feed in (LEASE, PASS_ON):
-        held = cut_lineage(posted.checked_lines(feed, POSTING_INPUTS[feed]).where("reason = 'no_unit'").drop("unit", "reason"))
-        found = cut_lineage(next_sheets_with_unit(held, ctx.cc_map))
-        names = found.select(F.struct("batch_id", "cost_center").alias("_place"), "next_batch")
-        placed = held.withColumn("_place", F.struct("batch_id", "cost_center")).join(
-            bounded_broadcast(names, row_bound(found), rules), "_place"
-        )
-        moved[feed] = placed.where("next_batch is not null").withColumn("batch_id", F.col("next_batch")).select(*held.columns)
+        placed = held_lines(posted, feed)
+        moved[feed] = placed.where("next_batch is not null").withColumn("batch_id", F.col("next_batch")).drop("next_batch")
         left = placed.where("next_batch is null").select(
             F.lit(feed).alias("feed"), "batch_id", "row_no", "invoice_no", "cost_center", "amount", "vat"
         )
@@ -52,6 +60,25 @@ def catch_up_postings(
     return write_postings(ctx.of_lines(moved).both_postings(), f"{out}/postings", ("batch_id", "feed"), cluster=False)
 
 
+def late_line_register(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Cost centres whose lines still wait for a unit, per feed: their lines and kroner, the first workbook
+    that held one back, and how many workbooks have come since.  The list to chase missing units by."""
+    ctx = PostingContext.every(spark, tables_dir, rules)
+    posted = ctx.without_batches(failed_feeds(ctx))
+    sheets = [ctx.tables.lease_lines, ctx.tables.pass_on_lines, ctx.tables.cost_center_source]
+    positions = numbered_batches(reduce(DataFrame.unionByName, [sheet.select("batch_id") for sheet in sheets]))
+    waiting = [
+        held_lines(posted, feed).where("next_batch is null").select(F.lit(feed).alias("feed"), "batch_id", "cost_center", "amount")
+        for feed in (LEASE, PASS_ON)
+    ]
+    return waiting[0].unionByName(waiting[1]).join(positions, "batch_id").groupBy("feed", "cost_center").agg(
+        F.count("*").alias("lines"),
+        sum_or_zero("amount").alias("amount"),
+        F.min("batch_id").alias("first_batch"),
+        (F.lit(positions.count()) - F.min("batch_pos")).cast("long").alias("workbooks_since"),
+    )
+
+
 def double_posting_corrections(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: PostingRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -25,6 +25,25 @@ WITH moved_lease AS (WITH {_EVERY} {_moved("llu", "lease")}),
 moved_pass_on AS (WITH {_EVERY} {_moved("plu", "pass_on")})
 SELECT * FROM ({_history_of("moved_lease", "moved_pass_on")})"""
 
+
+
+def _waiting(lines: str, feed: str) -> str:
+    later = "SELECT 1 FROM ccm m WHERE m.unit IS NOT NULL AND m.batch_id > l.batch_id AND m.cost_center IS NOT DISTINCT FROM l.cost_center"
+    return f"""
+  SELECT '{feed}' AS feed, batch_id, cost_center, amount FROM {lines} l
+  WHERE unit IS NULL AND batch_id NOT IN (SELECT batch_id FROM failed WHERE feed = '{feed}') AND NOT EXISTS ({later})"""
+
+
+LATE_LINE_REGISTER_SQL = f"""
+WITH {_EVERY},
+places AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS place
+  FROM (SELECT batch_id FROM lease_lines UNION SELECT batch_id FROM pass_on_lines UNION SELECT batch_id FROM cost_center_source)),
+waiting AS ({_waiting("llu", "lease")} UNION ALL {_waiting("plu", "pass_on")})
+SELECT feed, cost_center, count(*) AS lines, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount,
+       min(batch_id) AS first_batch, (SELECT max(place) FROM places) - min(place) AS workbooks_since
+FROM waiting JOIN places USING (batch_id) GROUP BY feed, cost_center"""
+
 _FILLED = "unit IS NOT NULL AND invoice_no IS NOT NULL AND charge_code IS NOT NULL AND vat_code IS NOT NULL AND customer_no IS NOT NULL"
 _COMPLETE = "a.account IS NOT NULL AND a.account_name IS NOT NULL AND a.process IS NOT NULL AND a.process_name IS NOT NULL AND a.account_text IS NOT NULL"
 

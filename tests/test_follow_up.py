@@ -52,6 +52,15 @@ def test_a_held_line_is_posted_by_the_first_sheet_with_a_unit(spark, tmp_path):
     assert [r["invoice_no"] for r in spark.read.parquet(f"{state}/held_lines").collect()] == [7002]
 
 
+def test_a_centre_without_a_unit_stays_on_the_register(spark, tmp_path):
+    found = follow_up.late_line_register(spark, _stored(spark, tmp_path, MONTHS))
+    assert rows_of(found) == [("lease", 30, 1, D("10.00"), "2024-01.xlsm", 2)]
+
+
+def test_the_register_equals_reference_sql(spark, sf_dir, duck):
+    assert_matches_sql(follow_up.late_line_register(spark, sf_dir), duck, follow_up_sql.LATE_LINE_REGISTER_SQL)
+
+
 def test_the_search_looks_only_forward_and_knows_null_centres(spark):
     maps = spark.createDataFrame(
         [("1", 7, 70), ("2", 7, None), ("3", 7, 71), ("4", 7, 72), ("2", None, 5)], "batch_id string, cost_center long, unit long"
