@@ -10,7 +10,7 @@ from ledgerloom.plans import exports
 from ledgerloom.plans.monthly_sql import POSTING_SHEETS_SQL
 from ledgerloom.schemas import SHEET_HEADERS
 from ledgerloom.sinks.workbooks import EXPORTED, write_workbook_files
-from ledgerloom.sources import xlsx
+from ledgerloom.sources import workbooks, xlsx
 from tests.compare import assert_matches_sql, rows_of, same_rows
 from tests.conftest import duck_for
 
@@ -81,3 +81,23 @@ def test_a_second_export_leaves_only_its_own_files(spark, tmp_path):
 
     assert exported(1, 2) == ["1.xlsx", "2.xlsx"]
     assert exported(2, 3) == ["2.xlsx", "3.xlsx"]
+
+
+def _lease_rows(written):
+    yield 1, list(workbooks.HEADER_ALIASES["lease_lines"])
+    for row_no in range(2, 30_000):
+        written.append(row_no)
+        yield row_no, [row_no, "AA1", 7, " Leie & <x> _x0041_"]
+
+
+def test_sheet_rows_are_written_as_they_are_made():
+    written, seen = [], []
+
+    class File(io.BytesIO):
+        def write(self, data):
+            seen.append(len(written))
+            return super().write(data)
+
+    xlsx.save_workbook(File(), [("Grunnlag_nols", _lease_rows(written))])
+    # Parts of the sheet are in the file long before its last row is made.
+    assert any(0 < count < 15_000 for count in seen)
