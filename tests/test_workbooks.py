@@ -101,3 +101,13 @@ def test_sheet_rows_are_written_as_they_are_made():
     xlsx.save_workbook(File(), [("Grunnlag_nols", _lease_rows(written))])
     # Parts of the sheet are in the file long before its last row is made.
     assert any(0 < count < 15_000 for count in seen)
+
+
+def test_sheet_rows_leave_as_they_are_parsed():
+    found = workbooks.workbook_rows(
+        "2024-01.xlsx", xlsx.write_workbook([("Grunnlag_nols", _lease_rows([]))]), {"Grunnlag_nols": "lease_lines"}
+    )
+    first = next(found)
+    assert (first["row_no"], first["charge_code"], first["invoice_no"]) == (2, " Leie & <x> _x0041_", "7")
+    *rest, report = found
+    assert len(rest) == 29_997 and report["status"] == "landed"
