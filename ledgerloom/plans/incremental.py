@@ -24,7 +24,7 @@ from ledgerloom.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.schemas import POSTINGS
 from ledgerloom.session import cut_lineage, source_state_path
 from ledgerloom.sinks.tables import read_or_empty
-from ledgerloom.sources.tables import LandedTables
+from ledgerloom.sources.tables import LandedTables, row_counts
 
 RECORD = T.StructType(
     [
@@ -49,8 +49,9 @@ def _arrived(tables: LandedTables, with_sizes: bool) -> DataFrame:
     """Batches and feeds that have lines, and how many distinct rows posting them reads."""
 
     def rows(table: DataFrame, name: str) -> DataFrame:
-        counted = F.count_distinct("row_no") if with_sizes else F.lit(0).cast("long")
-        return table.groupBy("batch_id").agg(F.count("*").alias("_n"), counted.alias(name)).drop("_n")
+        if not with_sizes:
+            return table.select("batch_id").distinct().withColumn(name, F.lit(0).cast("long"))
+        return row_counts(table).withColumnRenamed("rows", name)
 
     sheets = rows(tables.cost_center_source, "sheet_rows")
     feeds = [
@@ -62,16 +63,23 @@ def _arrived(tables: LandedTables, with_sizes: bool) -> DataFrame:
 
 
 def post_new_batches(
-    tables: LandedTables, state: str, rules: PostingRules = DEFAULT_RULES, post_grown: bool = False
+    tables: LandedTables,
+    state: str,
+    rules: PostingRules = DEFAULT_RULES,
+    post_grown: bool = False,
+    arrived: DataFrame | None = None,
+    missing: DataFrame | None = None,
 ) -> None:
     """Post the batches and feeds of ``tables`` that the record does not hold.
 
     A feed with missing codes is listed and stays open, so it is posted once the mapping is mended.
     With ``post_grown``, a posted feed whose batch has since gained rows is posted again, whole.
+    A caller that has stored what arrived, or the missing codes of all ``tables``, can hand them in.
     """
     spark = tables.lease_lines.sparkSession
     record = read_or_empty(spark, f"{state}/posted", RECORD).select("batch_id", "feed", "rows").distinct()
-    new = cut_lineage(_arrived(tables, post_grown).join(record, ["batch_id", "feed", "rows"], "left_anti"))
+    arrived = _arrived(tables, post_grown) if arrived is None else arrived
+    new = cut_lineage(arrived.join(record, ["batch_id", "feed", "rows"], "left_anti"))
     bound = row_bound(new)
     pairs = bounded_broadcast(new.select("batch_id", "feed"), bound, rules)
 
@@ -79,15 +87,16 @@ def post_new_batches(
         names = pairs if feed is None else pairs.where(F.col("feed") == feed)
         return rows.join(bounded_broadcast(names.select("batch_id").distinct(), bound, rules), "batch_id", "left_semi")
 
-    arrived = replace(
+    chosen_tables = replace(
         tables,
         lease_lines=chosen(tables.lease_lines, LEASE),
         pass_on_lines=chosen(tables.pass_on_lines, PASS_ON),
         cost_center_source=chosen(tables.cost_center_source),
     )
-    ctx = PostingContext(arrived, None, None, rules)
+    ctx = PostingContext(chosen_tables, None, None, rules)
     # Feeds that failed before are still open, so this run's list is complete and replaces the old one.
-    missing = cut_lineage(ctx.missing_codes().select(*FAILED.fieldNames()))
+    missing = ctx.missing_codes() if missing is None else missing.join(pairs, ["batch_id", "feed"], "left_semi")
+    missing = cut_lineage(missing.select(*FAILED.fieldNames()))
     missing.write.mode("overwrite").parquet(f"{state}/failed_batches")
     if not bound:
         return
@@ -128,8 +137,10 @@ def post_failed_workbooks(
     stays untouched.  Each late workbook keeps its own month and cost-centre sheet.  Returns the late
     postings only; codes that are still missing are in ``failed_batches``.
     """
-    failed = cut_lineage(PostingContext(tables, rules=rules).missing_codes().select("batch_id", "feed").distinct())
-    post_new_batches(tables, state, rules, post_grown=True)
-    post_new_batches(completed, state, rules, post_grown=True)
+    missing = cut_lineage(PostingContext(tables, rules=rules).missing_codes())
+    failed = missing.select("batch_id", "feed").distinct()
+    arrived = cut_lineage(_arrived(tables, with_sizes=True))
+    post_new_batches(tables, state, rules, post_grown=True, arrived=arrived, missing=missing)
+    post_new_batches(completed, state, rules, post_grown=True, arrived=arrived)
     late = bounded_broadcast(failed, row_bound(failed), rules)
     return stored_postings(failed.sparkSession, state).join(late, ["batch_id", "feed"], "left_semi")
