@@ -142,25 +142,20 @@ def recognized_unit_costs(spark: SparkSession, tables_dir: str, rules: PostingRu
 
 
 def restated_unit_costs(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
-    """The year's cost per unit and month as posted and on the newest cost-centre sheet.  Each line is
-    read once and summed under both of its units."""
+    """The year's cost per unit and month as posted and on the newest cost-centre sheet.  Either is summed
+    on its own, so that no task holds the groups of both."""
     ctx = PostingContext.every(spark, tables_dir, rules)
     ctx = ctx.without_batches(failed_feeds(ctx))
     source = ctx.tables.cost_center_source
     newest = cost_center_map(source.where(F.col("batch_id") == source.agg(F.max("batch_id")).first()[0]))
-    newest = newest.select(F.col("cost_center").alias("_center"), F.col("unit").alias("new_unit"))
-    units = F.array(
-        F.struct(F.lit(False).alias("restated"), "unit"), F.struct(F.lit(True).alias("restated"), F.col("new_unit").alias("unit"))
-    )
+    newest = bounded_broadcast(newest.select(F.col("cost_center").alias("_center"), "unit"), ctx.map_bound, rules)
     costs = []
     for feed in (LEASE, PASS_ON):
-        lines = ctx.lines_with_units(feed, POSTING_INPUTS[feed])
-        both = lines.join(bounded_broadcast(newest, ctx.map_bound, rules), F.col("cost_center").eqNullSafe(F.col("_center")), "left")
-        both = both.select(*[c for c in lines.columns if c != "unit"], F.inline(units))
-        spec, bound = ctx.spec(feed), ctx.accounts_bound(feed)
-        groups = account_groups(spec, both, ctx.accounts(feed), ctx.date_col, bound, rules, ("restated",))
-        costs.append(_costs(groups, rules, "restated"))
-    return ledger.restated_unit_costs(costs[0].unionByName(costs[1]), rules)
+        moved = ctx.lines(feed, POSTING_INPUTS[feed]).join(newest, F.col("cost_center").eqNullSafe(F.col("_center")), "left")
+        for restated, lines in ((False, ctx.lines_with_units(feed, POSTING_INPUTS[feed])), (True, moved.drop("_center"))):
+            groups = account_groups(ctx.spec(feed), lines, ctx.accounts(feed), ctx.date_col, ctx.accounts_bound(feed), rules)
+            costs.append(_costs(groups.withColumn("restated", F.lit(restated)), rules, "restated"))
+    return ledger.restated_unit_costs(reduce(DataFrame.unionByName, costs), rules)
 
 
 def posting_audit_trail(spark: SparkSession, tables_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:

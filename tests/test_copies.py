@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.checks import mapping_check
 from ledgerloom.operators.feeds import LEASE
 from ledgerloom.plans.context import POSTING_INPUTS, PostingContext
+from ledgerloom.plans.history import restated_unit_costs
 from ledgerloom.sources.tables import distinct_lines, repeated_runs, row_counts
 
 SCHEMA = "batch_id string, row_no long, amount int"
@@ -44,3 +45,7 @@ def test_codes_are_looked_up_once_per_batch(spark, sf_dir):
     # The codes are made distinct below the join, that is, before they are looked up.
     plan = _plan(missing)
     assert "LeftAnti" not in plan and plan.count("Aggregate [batch_id") >= 3
+
+
+def test_restated_costs_never_double_the_lines(spark, sf_dir):
+    assert "Generate inline" not in _plan(restated_unit_costs(spark, sf_dir))
