@@ -11,7 +11,6 @@ from ledgerloom.operators.replacements import REVERSAL, replacement_entries
 from ledgerloom.plans.context import PostingContext
 from ledgerloom.plans.history import postings_of_every_batch
 from ledgerloom.rules import DEFAULT_RULES, PostingRules
-from ledgerloom.session import cut_lineage
 from ledgerloom.sinks.tables import store_and_read, write_postings
 from ledgerloom.sinks.versions import VersionedTables
 
@@ -36,7 +35,8 @@ def repost_replaced_workbooks(posted: DataFrame, ctx: PostingContext, reports: V
     """
     failed = store_and_read(ctx.missing_codes(), f"{out}/failed_batches").select("batch_id", "feed").distinct()
     standing = bounded_broadcast(failed, row_bound(failed), ctx.rules)
-    replaced = cut_lineage(postings_of_every_batch(ctx, failed))
+    # As columns these take less room than as a checkpoint's rows, and steps read only those they need.
+    replaced = store_and_read(postings_of_every_batch(ctx, failed), f"{out}/replacements")
     entries = replacement_entries(posted.join(standing, ["batch_id", "feed"], "left_anti"), replaced, ctx.rules)
     entries = write_postings(entries, f"{out}/entries", ("batch_id", "feed"), cluster=False)
     changes = entries.withColumn("lines", F.when(F.col("entry") == REVERSAL, -1).otherwise(1).cast("long"))

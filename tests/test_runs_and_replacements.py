@@ -117,6 +117,13 @@ def test_an_equal_or_failing_replacement_changes_nothing(spark, tmp_path):
     same_rows(rows_of(reports.read("monthly_account_ledger")), rows_of(reports.read("monthly_account_ledger", 1)))
 
 
+def test_the_postings_of_replacements_are_stored_as_a_table(spark, tmp_path):
+    given = _months(spark, m01=LEASE)
+    _replace(spark, tmp_path, given, given)
+    stored = spark.read.parquet(str(tmp_path / "out/replacements"))
+    same_rows(rows_of(stored), rows_of(spark.read.parquet(str(tmp_path / "posted"))))
+
+
 def test_the_audit_trail_adds_up_to_the_postings(spark, small_dir):
     trail = history.posting_audit_trail(spark, small_dir)
     postings = history.history_postings(spark, small_dir)
